@@ -8,11 +8,8 @@ Spark entry point is :func:`md4_hex`, an Arrow-batched ``pandas_udf``.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,10 +94,6 @@ def md4_series(values: pd.Series) -> pd.Series:
     return pd.Series(result, index=values.index, dtype=object)
 
 
-# Ship this module's code with the UDF, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 @F.pandas_udf(T.StringType())
 def _md4_udf(values: pd.Series) -> pd.Series:
     return md4_series(values)
