@@ -34,7 +34,7 @@ def typed_columns(df: DataFrame, schema: T.StructType) -> list[Column]:
     _require(df, schema)
     source = {f.name: f.dataType for f in df.schema.fields}
     return [
-        convert_typed(F.col(f.name), source[f.name], f.dataType).alias(f.name)
+        convert_typed(F.col(f.name), source[f.name], f.dataType).alias(f.name, metadata=f.metadata or {})
         for f in schema.fields
     ]
 
@@ -43,7 +43,8 @@ def cast_to_schema(df: DataFrame, schema: T.StructType, keep: list[str] = ()) ->
     """Select the schema's columns by name and convert each to its declared type.
 
     Text follows the delivered-format rules (day-first dates, UTC minute timestamps,
-    trimmed integers, half-up decimals); malformed values become NULL.  Columns named in
+    trimmed integers, half-up decimals); malformed values become NULL.  Typed columns carry
+    the schema's field metadata (key flags).  Columns named in
     ``keep`` are carried along unchanged after the schema's columns.
     """
     return df.select(*typed_columns(df, schema), *[F.col(c) for c in keep])
