@@ -45,9 +45,8 @@ def parse_timestamp(c: Column | str) -> Column:
 
 def parse_integer(c: Column | str, dtype: T.DataType = T.LongType()) -> Column:
     """Trimmed optional sign and digits, a ``.digits`` tail dropped, within range; else NULL."""
-    c = _col(c)
-    digits = F.regexp_extract(c, _INTEGER_SHAPE, 1)
-    return F.when(c.rlike(_INTEGER_SHAPE), digits.try_cast(dtype))
+    digits = F.regexp_extract(_col(c), _INTEGER_SHAPE, 1)
+    return F.when(digits != "", digits.try_cast(dtype))
 
 
 def parse_decimal(c: Column | str, dtype: T.DecimalType = T.DecimalType(16, 5)) -> Column:

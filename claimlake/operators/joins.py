@@ -8,8 +8,8 @@ shuffle join would put all of them in one task, so :func:`skew_join`:
   partition and returns every key above that share);
 * spreads each frequent key's left rows over ``buckets`` salts and copies the few right
   rows of those keys to every salt, so the hot key's work splits across tasks;
-* routes left rows whose key holds NULL around the join in a left join (they cannot match,
-  and hashing them would gather every such row in one partition).
+* spreads left rows whose key holds NULL over the salts too in a left join (they cannot
+  match, and hashing them would gather every such row in one partition).
 
 The result equals the plain join.  Spark still picks broadcast or sort-merge from measured
 sizes (AQE), and AQE's own skew handling stays available underneath.
@@ -73,40 +73,33 @@ def skew_join(
     buckets = buckets or default_buckets(left)
     hot = frequent_keys(left, left_on, hot_fraction) if hot is None else hot
 
-    has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in left_on])
-    bypass = None
-    if how == "left" and not null_safe:
-        bypass = left.where(has_null)
-        left = left.where(~has_null)
-
     def eq(lc: Column, rc: Column) -> Column:
         return lc.eqNullSafe(rc) if null_safe else lc == rc
 
     cond = reduce(lambda a, b: a & b, [eq(left[l], right[r]) for l, r in zip(left_on, right_on)])
-    if hot and buckets > 1:
-        hot_set = F.array(*[F.lit(h) for h in hot])
-        is_hot_left = F.array_contains(hot_set, _probe(left_on))
-        is_hot_right = F.array_contains(hot_set, _probe(right_on))
-        left = left.withColumn(
-            SALT, F.when(is_hot_left, F.floor(F.rand() * buckets).cast("int")).otherwise(F.lit(0))
-        )
-        right = right.withColumn(
-            SALT,
-            F.explode(
-                F.when(is_hot_right, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        )
-        cond = cond & (left[SALT] == right[SALT])
-        if extra is not None:
-            cond = cond & extra(left, right)
-        joined = left.join(right, cond, how).drop(left[SALT]).drop(right[SALT])
-    else:
-        if extra is not None:
-            cond = cond & extra(left, right)
-        joined = left.join(right, cond, how)
-
-    if bypass is not None:
-        joined = joined.unionByName(bypass, allowMissingColumns=True)
+    if extra is not None:
+        cond = cond & extra(left, right)
+    # Rows whose key holds NULL match nothing (unless NULL-safe); hashing them would put
+    # them all in one partition, so in a left join they are spread like hot keys.
+    spread_nulls = how == "left" and not null_safe
+    if buckets <= 1 or not (hot or spread_nulls):
+        return left.join(right, cond, how)
+
+    has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in left_on])
+    hot_set = F.array(*[F.lit(h) for h in hot]) if hot else None
+    is_hot_left = F.array_contains(hot_set, _probe(left_on)) if hot else F.lit(False)
+    if spread_nulls:
+        is_hot_left = is_hot_left | has_null
+    is_hot_right = F.array_contains(hot_set, _probe(right_on)) if hot else F.lit(False)
+    left = left.withColumn(
+        SALT, F.when(is_hot_left, F.floor(F.rand() * buckets).cast("int")).otherwise(F.lit(0))
+    )
+    right = right.withColumn(
+        SALT,
+        F.explode(
+            F.when(is_hot_right, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+        ),
+    )
+    cond = cond & (left[SALT] == right[SALT])
+    joined = left.join(right, cond, how).drop(left[SALT]).drop(right[SALT])
     return joined

@@ -19,6 +19,7 @@ from claimlake.plans.transactions import (
     transactions_from_feeds,
     typed_claims,
 )
+from claimlake.plans.reports import materialized
 from claimlake.sources import feeds
 
 
@@ -86,7 +87,7 @@ def heavy_contracts(tx: DataFrame, share: float = 0.01, slack: float = 0.9) -> D
 
 def approx_heavy_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contracts carrying at least one percent of all transaction rows."""
-    return heavy_contracts(transactions_from_feeds(spark, source_dir))
+    return heavy_contracts(materialized(transactions_from_feeds(spark, source_dir)))
 
 
 def stratified_sample(
@@ -155,7 +156,7 @@ def sampled_claim_audit(spark: SparkSession, source_dir: str, per_stratum: int =
     """Stratified audit sample of transactions: ``per_stratum`` per type and direction."""
     claims = claim_feed_typed_with_token(spark, source_dir)
     contracts = contract_feed_typed(spark, source_dir)
-    tx = map_transactions(claims, contracts, keep=["_ROW_TOKEN"], copy_index=True)
+    tx = materialized(map_transactions(claims, contracts, keep=["_ROW_TOKEN"], copy_index=True))
     sample = stratified_sample(
         tx, ["TRANSACTION_TYPE", "TRANSACTION_DIRECTION"], per_stratum, seed, ["_ROW_TOKEN", "_COPY"]
     )

@@ -19,9 +19,20 @@ from claimlake.plans.transactions import (
     transactions_from_feeds,
 )
 from claimlake.sources import feeds
+from claimlake.sources.store import work_root
 from claimlake.specs import SUM_MONEY
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's shared checkpoint folder.
+
+    Used where a plan is read more than once (a frequent-key pass and then the join), so
+    the transactions are computed once and the lineage is cut.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _money_sum(c: str) -> F.Column:
     return F.sum(c).cast(SUM_MONEY)
 
@@ -232,7 +243,7 @@ def running_totals(tx: DataFrame) -> DataFrame:
 
 def running_contract_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running contract value in loss-date order for every matched transaction."""
-    return running_totals(transactions_from_feeds(spark, source_dir))
+    return running_totals(materialized(transactions_from_feeds(spark, source_dir)))
 
 
 def top_claims_per_contract(tx: DataFrame, n: int = 3) -> DataFrame:
@@ -266,7 +277,7 @@ def top_claims_per_contract(tx: DataFrame, n: int = 3) -> DataFrame:
 
 def claim_rank_in_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each contract's three largest claims by conformed value."""
-    return top_claims_per_contract(transactions_from_feeds(spark, source_dir), 3)
+    return top_claims_per_contract(materialized(transactions_from_feeds(spark, source_dir)), 3)
 
 
 def outliers(tx: DataFrame, threshold: float = 3.0, min_rows: int = 5) -> DataFrame:
@@ -294,7 +305,7 @@ def outliers(tx: DataFrame, threshold: float = 3.0, min_rows: int = 5) -> DataFr
 
 def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims more than three standard deviations from their contract's mean value."""
-    return outliers(transactions_from_feeds(spark, source_dir))
+    return outliers(materialized(transactions_from_feeds(spark, source_dir)))
 
 
 # --- claims against contracts -----------------------------------------------------------

@@ -1,6 +1,7 @@
 """Typed claims and contracts, and their mapping to serving transactions.
 
-The mapping is one lazy plan: scan -> type -> digest -> skew-aware left join -> project.
+The mapping is one lazy plan: scan -> type -> skew-aware left join -> project, with the
+claim key digest as the plan's single Python step at the end.
 Contracts are first reduced to one row per matchable key with its row count, so the join
 is many-to-one; a claim that matches a key held by several contract rows is then repeated
 once per row, which is what joining to the raw rows would give.
@@ -97,7 +98,6 @@ def map_transactions(
         F.col("DATE_OF_LOSS").alias("_DATE_OF_LOSS"),
         F.col("AMOUNT").alias("_AMOUNT"),
         F.col("CREATION_DATE").alias("_CREATION_DATE"),
-        md4_hex("CLAIM_ID").alias("_NSE_ID"),
         *[F.col(c) for c in keep],
     )
     right = contract_key_counts(contracts, system_aware)
@@ -116,7 +116,7 @@ def map_transactions(
         F.col("_DATE_OF_LOSS").alias("BUSINESS_DATE"),
         F.col("_CREATION_DATE").alias("CREATION_DATE"),
         load_timestamp(run_ts).alias("SYSTEM_TIMESTAMP"),
-        F.col("_NSE_ID").alias("NSE_ID"),
+        md4_hex("_CLAIM_ID").alias("NSE_ID"),
         *[F.col(c) for c in keep],
         *([F.col("_COPY")] if copy_index else []),
     )
