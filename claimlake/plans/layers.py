@@ -2,16 +2,18 @@
 
 Stage order and rules:
 
-* ``raw_CLAIM`` / ``raw_CONTRACT``: delivered CSV lines parsed and bound by header name,
-  conformed to the raw schema, written, **then** key-checked on the stored copy.
-* ``clean_CLAIM`` / ``clean_CONTRACT``: the stored raw tables renamed and typed, written,
-  **then** key-checked (typing can merge ``007`` and ``7`` into one key).
-* ``TRANSACTIONS``: the stored clean tables mapped, key- and not-null-checked, and only
-  **then** written together with its schema sidecar.
-
-A run stops at the first failing check, keeping the tables written before it.  Each stage
-records its completion in a small stage log, so a stopped run can be resumed without
-redoing finished stages (:func:`resume_full_refresh`).
+* ``raw_claims`` / ``raw_contracts`` (tables ``raw_CLAIM`` / ``raw_CONTRACT``): delivered
+  CSV lines parsed and bound by header name, conformed to the raw schema, written, **then**
+  key-checked on the stored copy.
+* ``clean_claims`` / ``clean_contracts`` (``clean_CLAIM`` / ``clean_CONTRACT``): the stored
+  raw tables renamed and typed, written, **then** key-checked (typing can merge ``007``
+  and ``7`` into one key).
+* ``transactions`` (``TRANSACTIONS``): the stored clean tables mapped, key- and
+  not-null-checked, and only **then** written together with its schema sidecar.
+
+A run stops at the first failing check, keeping the tables written before it.  With a
+:class:`StageLog`, each stage records its completion, so a stopped run can be resumed
+without redoing finished stages (:func:`run_refresh` with ``resume=True``).
 """
 
 from __future__ import annotations
@@ -102,8 +104,8 @@ def land_raw(spark: SparkSession, lines: DataFrame, spec: TableSpec, aliases: di
     table, rejected = parse_raw(lines, spec, aliases)
     store.write(table, RAW_LAYER, spec.name)
     stored = store.read(spark, RAW_LAYER, spec.name)
-    report = check_report(stored, spec.keys, spec.required, spec.name)
-    return StageOutcome(spec.name, report, rejected)
+    report = check_report(stored, spec.keys, spec.required, spec.stage)
+    return StageOutcome(spec.stage, report, rejected)
 
 
 def clean_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -117,7 +119,7 @@ def clean_stage(spark: SparkSession, raw_spec: TableSpec, spec: TableSpec, store
     raw = store.read(spark, RAW_LAYER, raw_spec.name)
     store.write(clean_table(raw, spec), CLEAN_LAYER, spec.name)
     stored = store.read(spark, CLEAN_LAYER, spec.name)
-    return StageOutcome(spec.name, check_report(stored, spec.keys, spec.required, spec.name))
+    return StageOutcome(spec.stage, check_report(stored, spec.keys, spec.required, spec.stage))
 
 
 def serving_table(claims: DataFrame, contracts: DataFrame, run_ts: _dt.datetime) -> DataFrame:
@@ -134,13 +136,13 @@ def publish_serving(spark: SparkSession, tx: DataFrame, store) -> StageOutcome:
     spec = TRANSACTIONS_TABLE
     tx = tx.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report = check_report(tx, spec.keys, spec.required, spec.name)
+        report = check_report(tx, spec.keys, spec.required, spec.stage)
         if report["PASSED"]:
             store.write(tx, SERVING_LAYER, spec.name)
             write_sidecar(spark, spec.schema, store.sidecar_location(SERVING_LAYER, spec.name))
     finally:
         tx.unpersist()
-    return StageOutcome(spec.name, report)
+    return StageOutcome(spec.stage, report)
 
 
 def serving_stage(spark: SparkSession, store, run_ts: _dt.datetime | None = None) -> StageOutcome:
@@ -212,15 +214,15 @@ def _stage_plan(spark, claim_lines, contract_lines, store, run_ts):
         return lambda: [store.read(spark, layer, spec.name)]
 
     return [
-        (RAW_CLAIMS_TABLE.name, raw_inputs(claim_lines),
+        (RAW_CLAIMS_TABLE.stage, raw_inputs(claim_lines),
          lambda: land_raw(spark, claim_lines, RAW_CLAIMS_TABLE, RAW_CLAIM_HEADER_ALIASES, store)),
-        (RAW_CONTRACTS_TABLE.name, raw_inputs(contract_lines),
+        (RAW_CONTRACTS_TABLE.stage, raw_inputs(contract_lines),
          lambda: land_raw(spark, contract_lines, RAW_CONTRACTS_TABLE, RAW_CONTRACT_HEADER_ALIASES, store)),
-        (CLEAN_CLAIMS_TABLE.name, stored(RAW_LAYER, RAW_CLAIMS_TABLE),
+        (CLEAN_CLAIMS_TABLE.stage, stored(RAW_LAYER, RAW_CLAIMS_TABLE),
          lambda: clean_stage(spark, RAW_CLAIMS_TABLE, CLEAN_CLAIMS_TABLE, store)),
-        (CLEAN_CONTRACTS_TABLE.name, stored(RAW_LAYER, RAW_CONTRACTS_TABLE),
+        (CLEAN_CONTRACTS_TABLE.stage, stored(RAW_LAYER, RAW_CONTRACTS_TABLE),
          lambda: clean_stage(spark, RAW_CONTRACTS_TABLE, CLEAN_CONTRACTS_TABLE, store)),
-        (TRANSACTIONS_TABLE.name,
+        (TRANSACTIONS_TABLE.stage,
          lambda: [store.read(spark, CLEAN_LAYER, CLEAN_CLAIMS_TABLE.name),
                   store.read(spark, CLEAN_LAYER, CLEAN_CONTRACTS_TABLE.name)],
          lambda: serving_stage(spark, store, run_ts)),
@@ -228,12 +230,12 @@ def _stage_plan(spark, claim_lines, contract_lines, store, run_ts):
 
 
 _LAYER_OF = {
-    RAW_CLAIMS_TABLE.name: RAW_LAYER, RAW_CONTRACTS_TABLE.name: RAW_LAYER,
-    CLEAN_CLAIMS_TABLE.name: CLEAN_LAYER, CLEAN_CONTRACTS_TABLE.name: CLEAN_LAYER,
-    TRANSACTIONS_TABLE.name: SERVING_LAYER,
+    RAW_CLAIMS_TABLE.stage: RAW_LAYER, RAW_CONTRACTS_TABLE.stage: RAW_LAYER,
+    CLEAN_CLAIMS_TABLE.stage: CLEAN_LAYER, CLEAN_CONTRACTS_TABLE.stage: CLEAN_LAYER,
+    TRANSACTIONS_TABLE.stage: SERVING_LAYER,
 }
-_SPEC_OF = {s.name: s for s in (RAW_CLAIMS_TABLE, RAW_CONTRACTS_TABLE, CLEAN_CLAIMS_TABLE,
-                                CLEAN_CONTRACTS_TABLE, TRANSACTIONS_TABLE)}
+_SPEC_OF = {s.stage: s for s in (RAW_CLAIMS_TABLE, RAW_CONTRACTS_TABLE, CLEAN_CLAIMS_TABLE,
+                                 CLEAN_CONTRACTS_TABLE, TRANSACTIONS_TABLE)}
 
 
 def run_refresh(
@@ -251,16 +253,18 @@ def run_refresh(
     With a ``log``, every passed stage is recorded with its input fingerprint; with
     ``resume`` as well, recorded stages whose inputs are unchanged are reused and their
     report rows recomputed from the stored tables.  ``stop_after`` interrupts the run after
-    the named stage completes (used to exercise restarts).
+    the named stage completes (used to exercise restarts).  Stages are named
+    ``raw_claims``, ``raw_contracts``, ``clean_claims``, ``clean_contracts`` and
+    ``transactions`` in the report.
     """
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
     store.prepare(spark, LAYERS)
     result = RefreshResult()
     for table, inputs, runner in _stage_plan(spark, claim_lines, contract_lines, store, run_ts):
         fingerprint = _fingerprint(spark, inputs()) if log else None
-        if resume and log and log.done(table, fingerprint) and store.exists(spark, _LAYER_OF[table], table):
-            spec = _SPEC_OF[table]
-            stored = store.read(spark, _LAYER_OF[table], table)
+        spec = _SPEC_OF[table]
+        if resume and log and log.done(table, fingerprint) and store.exists(spark, _LAYER_OF[table], spec.name):
+            stored = store.read(spark, _LAYER_OF[table], spec.name)
             outcome = StageOutcome(table, check_report(stored, spec.keys, spec.required, table), reused=True)
         else:
             if log:

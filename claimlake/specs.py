@@ -104,6 +104,7 @@ class TableSpec:
     name: str
     schema: T.StructType
     renames: dict = field(default_factory=dict)
+    stage: str = ""
 
     @property
     def keys(self) -> list[str]:
@@ -114,11 +115,12 @@ class TableSpec:
         return required_columns(self.schema)
 
 
-RAW_CLAIMS_TABLE = TableSpec("raw_CLAIM", RAW_CLAIMS)
-RAW_CONTRACTS_TABLE = TableSpec("raw_CONTRACT", RAW_CONTRACTS)
-CLEAN_CLAIMS_TABLE = TableSpec("clean_CLAIM", CLEAN_CLAIMS, CLAIM_RENAMES)
-CLEAN_CONTRACTS_TABLE = TableSpec("clean_CONTRACT", CLEAN_CONTRACTS, CONTRACT_RENAMES)
-TRANSACTIONS_TABLE = TableSpec("TRANSACTIONS", TRANSACTIONS)
+# Stored table names and the stage names that check reports use.
+RAW_CLAIMS_TABLE = TableSpec("raw_CLAIM", RAW_CLAIMS, stage="raw_claims")
+RAW_CONTRACTS_TABLE = TableSpec("raw_CONTRACT", RAW_CONTRACTS, stage="raw_contracts")
+CLEAN_CLAIMS_TABLE = TableSpec("clean_CLAIM", CLEAN_CLAIMS, CLAIM_RENAMES, stage="clean_claims")
+CLEAN_CONTRACTS_TABLE = TableSpec("clean_CONTRACT", CLEAN_CONTRACTS, CONTRACT_RENAMES, stage="clean_contracts")
+TRANSACTIONS_TABLE = TableSpec("TRANSACTIONS", TRANSACTIONS, stage="transactions")
 
 # Layer namespaces of the store.
 RAW_LAYER = "10_raw"

@@ -16,7 +16,7 @@ from claimlake.sources import export, feeds
 from claimlake.sources.store import CatalogStore, PathStore, read_sidecar
 from claimlake.specs import RAW_CLAIMS, SERVING_LAYER, TRANSACTIONS, TRANSACTIONS_TABLE
 
-REPORT_TABLES = ["raw_CLAIM", "raw_CONTRACT", "clean_CLAIM", "clean_CONTRACT", "TRANSACTIONS"]
+REPORT_TABLES = ["raw_claims", "raw_contracts", "clean_claims", "clean_contracts", "transactions"]
 
 
 def test_conform_orders_drops_and_requires(spark):
@@ -37,7 +37,7 @@ def test_full_refresh_report_and_tables(spark, data_root, tmp_folder):
     names = [r.TABLE_NAME for r in report]
     assert names == REPORT_TABLES[: len(names)]
     assert all(r.PASSED for r in report[:-1])
-    if report[-1].PASSED and names[-1] == "TRANSACTIONS":
+    if report[-1].PASSED and names[-1] == "transactions":
         sidecar = read_sidecar(spark, store.sidecar_location(SERVING_LAYER, TRANSACTIONS_TABLE.name))
         assert [(f.name, f.nullable) for f in sidecar.fields] == [(f.name, f.nullable) for f in TRANSACTIONS.fields]
         assert [f.name for f in sidecar.fields if f.metadata.get("primary_key")] == TRANSACTIONS_TABLE.keys
@@ -51,7 +51,7 @@ def test_resume_reuses_finished_stages(spark, data_root, tmp_folder):
     log = layers.StageLog(spark, store.base)
     claim_lines, contract_lines = feeds.claim_lines(spark, source), feeds.contract_lines(spark, source)
     with pytest.raises(layers.RefreshStopped):
-        layers.run_refresh(spark, claim_lines, contract_lines, store, log=log, stop_after="clean_CLAIM")
+        layers.run_refresh(spark, claim_lines, contract_lines, store, log=log, stop_after="clean_claims")
     resumed = layers.run_refresh(spark, claim_lines, contract_lines, store, log=log, resume=True)
     assert [s.reused for s in resumed.stages][:3] == [True, True, True]
     fresh = jobs.full_refresh(spark, source, PathStore(tmp_folder + "-fresh")).collect()
