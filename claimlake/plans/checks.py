@@ -115,8 +115,10 @@ def orphan_claims(spark: SparkSession, source_dir: str) -> DataFrame:
         "RECEIVED_AT",
     )
     ids = _contract_ids(contract_feed_typed(spark, source_dir))
-    # Anti join against the distinct id set; NULL ids never match and so stay orphans.
-    return claims.join(ids, claims["CONTRACT_ID"] == ids["_kid"], "left_anti")
+    # A left join to the distinct id set, salted for frequent ids and with NULL ids spread,
+    # keeps the claims that found no id; NULL ids never match and so stay orphans.
+    joined = skew_join(claims, ids, ["CONTRACT_ID"], ["_kid"], "left")
+    return joined.where(F.col("_kid").isNull()).drop("_kid")
 
 
 def contracts_without_claims(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -51,8 +51,12 @@ JOIN ranked l ON l.last_rn = 1
 WHERE v.VERSIONS > 1
 """
 
-CONTRACT_HISTORY = f"""
-WITH ordered AS (
+_TYPED_ID = r"""CASE WHEN regexp_full_match({c}, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
+         THEN TRY_CAST(regexp_extract({c}, '^\s*([+-]?[0-9]+)', 1) AS BIGINT) END"""
+
+# Contract version history as common table expressions ending in ``history``.
+_HISTORY_CTES = f"""
+ordered AS (
   SELECT *,
     row_number() OVER w AS pos,
     lag(struct_pack(a := CONTRACT_TYPE, b := INSURED_PERIOD_FROM, c := INSURED_PERIOD_TO, d := CREATION_DATE))
@@ -74,12 +78,29 @@ versions AS (
          arg_min(CREATION_DATE, pos) AS CREATION_DATE,
          min(RECEIVED_AT) AS VALID_FROM
   FROM flagged GROUP BY SOURCE_SYSTEM, CONTRACT_ID, version
-)
-SELECT SOURCE_SYSTEM, CONTRACT_ID, CONTRACT_TYPE, INSURED_PERIOD_FROM, INSURED_PERIOD_TO, CREATION_DATE,
-       VALID_FROM,
-       lead(VALID_FROM) OVER (PARTITION BY SOURCE_SYSTEM, CONTRACT_ID ORDER BY version) AS VALID_TO,
-       lead(VALID_FROM) OVER (PARTITION BY SOURCE_SYSTEM, CONTRACT_ID ORDER BY version) IS NULL AS IS_CURRENT
-FROM versions
+),
+history AS (
+  SELECT SOURCE_SYSTEM, CONTRACT_ID, CONTRACT_TYPE, INSURED_PERIOD_FROM, INSURED_PERIOD_TO, CREATION_DATE,
+         VALID_FROM,
+         lead(VALID_FROM) OVER (PARTITION BY SOURCE_SYSTEM, CONTRACT_ID ORDER BY version) AS VALID_TO,
+         lead(VALID_FROM) OVER (PARTITION BY SOURCE_SYSTEM, CONTRACT_ID ORDER BY version) IS NULL AS IS_CURRENT
+  FROM versions
+)"""
+
+CONTRACT_HISTORY = "WITH" + _HISTORY_CTES + "\nSELECT * FROM history\n"
+
+CLAIM_CONTRACT_ASOF = "WITH" + _HISTORY_CTES + f""",
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, CONTRAT_ID
+                                 ORDER BY {_CLAIM_ORDER}) AS rn
+    FROM claim_feed) WHERE rn = 1
+),
+claims AS (SELECT CLAIM_ID, RECEIVED_AT, {_TYPED_ID.format(c="CONTRAT_ID")} AS CID FROM latest),
+typed_history AS (SELECT *, {_TYPED_ID.format(c="CONTRACT_ID")} AS VID FROM history)
+SELECT c.CLAIM_ID, c.CID AS CONTRACT_ID, v.SOURCE_SYSTEM AS CONTRACT_SYSTEM, v.CONTRACT_TYPE, c.RECEIVED_AT
+FROM claims c LEFT JOIN typed_history v
+  ON v.VID = c.CID AND v.VALID_FROM <= c.RECEIVED_AT AND (v.VALID_TO IS NULL OR v.VALID_TO > c.RECEIVED_AT)
 """
 
 CLEAN_CLAIMS = with_ctes(TYPED_CLAIMS) + """
@@ -114,6 +135,7 @@ REFERENCE_SQL = {
     "latest_contract_versions": LATEST_CONTRACT_VERSIONS,
     "claim_corrections": CLAIM_CORRECTIONS,
     "contract_history": CONTRACT_HISTORY,
+    "claim_contract_asof": CLAIM_CONTRACT_ASOF,
     "clean_claims": CLEAN_CLAIMS,
     "clean_contracts": CLEAN_CONTRACTS,
     "quarantine_bad_claims": QUARANTINE_BAD_CLAIMS,

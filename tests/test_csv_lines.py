@@ -10,7 +10,7 @@ HEADER = "SOURCE_SYSTEM,CLAIM_ID,CONTRACT_SOURCE_SYSTEM,CONTRAT_ID,CLAIM_TYPE,DA
 
 # Made-up delivered files exercising every line rule.
 LINES = [
-    ("a.csv", 1, "﻿" + HEADER + "\r"),
+    ("a.csv", 1, "\ufeff" + HEADER + "\r"),
     ("a.csv", 2, 'S3,CL_1,C3,99000001,"1",01.01.2020,"1,5",01.01.2020 10:00\r'),
     ("a.csv", 3, "\r"),
     ("a.csv", 4, HEADER + "\r"),
