@@ -79,40 +79,82 @@ CONTRACT_ATTRIBUTES = ["CONTRACT_TYPE", "INSURED_PERIOD_FROM", "INSURED_PERIOD_T
 def history(df: DataFrame) -> DataFrame:
     """Version history per contract key with validity intervals from landing order.
 
-    Identical rows are collapsed first (they are adjacent in delivery order and never start
-    a version), so the window below sees each distinct delivery once.  A run of consecutive
-    deliveries with equal attributes is one version; a value that comes back later starts a
-    new one.
+    Consecutive deliveries (in landing order) with equal attributes form one version; a
+    value that comes back later starts a new one.  No window spans a whole key, so a key
+    delivered very often never lands in one task:
+
+    * identical rows are collapsed first (they never start a version);
+    * rows are bucketed by (key, landing day); the previous delivery of a row is found by a
+      window inside its bucket, or, for a bucket's first row, from the last delivery of the
+      key's previous bucket (a window over the key's days, bounded by the calendar);
+    * version numbers are prefix counts of version starts: per-bucket counts summed over
+      earlier days plus a running count inside the bucket;
+    * each version ends where version ``n + 1`` starts, found by an equi-join.
     """
     keys = CONTRACT_KEY
     order = _order_columns(df, keys)
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     attrs = F.struct(*CONTRACT_ATTRIBUTES)
-    flagged = distinct.select(
-        *keys,
-        *CONTRACT_ATTRIBUTES,
-        "RECEIVED_AT",
-        *[c for c in order if c not in CONTRACT_ATTRIBUTES and c != "RECEIVED_AT"],
-        F.when(
-            F.lag(attrs).over(w).isNull() | ~attrs.eqNullSafe(F.lag(attrs).over(w)), 1
-        ).otherwise(0).alias("_start"),
+    rows = (
+        df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
+        .withColumn("_day", F.date_trunc("day", "RECEIVED_AT"))
+        .withColumn("_attrs", attrs)
+        .withColumn("_order", F.struct(*order))
+    )
+    in_day = Window.partitionBy(*keys, "_day").orderBy(F.col("_order").asc_nulls_first())
+    rows = rows.withColumn("_prev", F.lag("_attrs").over(in_day)).withColumn(
+        "_pos", F.row_number().over(in_day)
+    )
+    days = rows.groupBy(*keys, "_day").agg(F.max_by("_attrs", "_order").alias("_last"))
+    by_day = Window.partitionBy(*keys).orderBy(F.col("_day").asc_nulls_first())
+    days = days.select(
+        *[F.col(k).alias(f"_d_{k}") for k in keys + ["_day"]],
+        F.lag("_last").over(by_day).alias("_before"),
+    )
+    cond = None
+    for k in keys + ["_day"]:
+        c = rows[k].eqNullSafe(days[f"_d_{k}"])
+        cond = c if cond is None else cond & c
+    linked = rows.join(days, cond, "inner")
+    prev = F.when(F.col("_pos") == 1, F.col("_before")).otherwise(F.col("_prev"))
+    flagged = linked.withColumn(
+        "_start", F.when(prev.isNull() | ~F.col("_attrs").eqNullSafe(prev), 1).otherwise(0)
     )
-    numbered = flagged.withColumn(
+    starts = flagged.groupBy(*keys, "_day").agg(F.sum("_start").alias("_starts"))
+    starts = starts.select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys + ["_day"]],
+        F.coalesce(
+            F.sum("_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_earlier"),
+    )
+    cond = None
+    for k in keys + ["_day"]:
+        c = flagged[k].eqNullSafe(starts[f"_s_{k}"])
+        cond = c if cond is None else cond & c
+    numbered = flagged.join(starts, cond, "inner").withColumn(
         "_version",
-        F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.col("_earlier")
+        + F.sum("_start").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     versions = numbered.groupBy(*keys, "_version").agg(
-        F.min_by(F.struct(*CONTRACT_ATTRIBUTES), F.struct(*order)).alias("_a"),
+        F.min_by("_attrs", "_order").alias("_a"),
         F.min("RECEIVED_AT").alias("VALID_FROM"),
     )
-    wv = Window.partitionBy(*keys).orderBy("_version")
-    return versions.select(
+    following = versions.select(
+        *[F.col(k).alias(f"_f_{k}") for k in keys],
+        (F.col("_version") - 1).alias("_f__version"),
+        F.col("VALID_FROM").alias("VALID_TO"),
+    )
+    cond = None
+    for k in keys + ["_version"]:
+        c = versions[k].eqNullSafe(following[f"_f_{k}"])
+        cond = c if cond is None else cond & c
+    return versions.join(following, cond, "left").select(
         *keys,
         *[F.col(f"_a.{c}").alias(c) for c in CONTRACT_ATTRIBUTES],
         "VALID_FROM",
-        F.lead("VALID_FROM").over(wv).alias("VALID_TO"),
-    ).withColumn("IS_CURRENT", F.col("VALID_TO").isNull())
+        "VALID_TO",
+        F.col("VALID_TO").isNull().alias("IS_CURRENT"),
+    )
 
 
 def contract_history(spark: SparkSession, source_dir: str) -> DataFrame:
