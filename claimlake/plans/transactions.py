@@ -81,6 +81,7 @@ def map_transactions(
     keep: list[str] = (),
     hot_fraction: float = 0.01,
     copy_index: bool = False,
+    detect_hot: bool | None = None,
 ) -> DataFrame:
     """Map typed claims to transactions, left-joined to typed contracts.
 
@@ -103,7 +104,8 @@ def map_transactions(
     right = contract_key_counts(contracts, system_aware)
     left_on = ["_CONTRACT_ID"] + (["_CONTRACT_SYSTEM"] if system_aware else [])
     right_on = ["MATCH_ID"] + (["MATCH_SYSTEM"] if system_aware else [])
-    joined = skew_join(left, right, left_on, right_on, "left", hot_fraction=hot_fraction)
+    joined = skew_join(left, right, left_on, right_on, "left", hot_fraction=hot_fraction,
+                       detect=detect_hot)
     copies = F.posexplode(F.array_repeat(F.lit(1), F.coalesce(F.col("MATCH_ROWS"), F.lit(1))))
     repeated = joined.select("*", copies.alias("_COPY", "_one"))
     return repeated.select(

@@ -164,3 +164,16 @@ def test_decimal_amounts_round_half_up(spark):
     rows = [("S", "CL_1", "C", "1", "1", "01.01.2020", "1.000005", "01.01.2020 10:00")]
     claims = typed_claims(spark.createDataFrame(rows, RAW_CLAIMS))
     assert claims.collect()[0].AMOUNT == Decimal("1.00001")
+
+
+def test_salting_on_real_feeds_changes_nothing(spark, data_root):
+    import os
+
+    from claimlake.plans.transactions import claim_feed_typed, contract_feed_typed
+
+    source = os.path.join(data_root, "odd")
+    claims, contracts = claim_feed_typed(spark, source), contract_feed_typed(spark, source)
+    cols = ["CONTRACT_SOURCE_SYSTEM_ID", "SOURCE_SYSTEM_ID", "TRANSACTION_TYPE", "CONFORMED_VALUE", "NSE_ID"]
+    plain = map_transactions(claims, contracts, detect_hot=False).select(*cols)
+    salted = map_transactions(claims, contracts, detect_hot=True, hot_fraction=0.005).select(*cols)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
