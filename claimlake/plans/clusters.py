@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.typing import parse_date, parse_decimal, parse_integer
-from claimlake.operators.joins import skew_join
+from claimlake.operators.joins import frequent_keys, skew_join
 from claimlake.plans.versions import latest_claim_versions
 from claimlake.sources.store import work_root
 
@@ -48,7 +48,9 @@ def claim_groups(claims: DataFrame) -> DataFrame:
     )
     edges = by_date.unionByName(by_amount).distinct()
     shared = edges.groupBy("GROUP_ID").agg(F.count(F.lit(1)).alias("_claims")).where(F.col("_claims") > 1)
-    return edges.join(shared.select(F.col("GROUP_ID").alias("_g")), edges["GROUP_ID"] == F.col("_g"), "left_semi")
+    # A group shared by very many claims is a hot key here, so the filter is a salted join.
+    kept = skew_join(edges, shared.select(F.col("GROUP_ID").alias("_g")), ["GROUP_ID"], ["_g"], "inner")
+    return kept.select("CLAIM_ID", "GROUP_ID")
 
 
 def connected_claims(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -57,6 +59,8 @@ def connected_claims(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     spark = edges.sparkSession
     work_root(spark)  # ensures a checkpoint folder exists
     edges = edges.checkpoint(eager=True)
+    # The edges never change, so their frequent groups are found once for every round.
+    hot_groups = frequent_keys(edges, ["GROUP_ID"])
     labels = edges.select("CLAIM_ID").distinct().withColumn("LABEL", F.col("CLAIM_ID"))
     labels = labels.checkpoint(eager=True)
     for round_no in range(max_rounds):
@@ -66,13 +70,14 @@ def connected_claims(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             .agg(F.min("LABEL").alias("_glabel"))
             .select(F.col("GROUP_ID").alias("_gid"), "_glabel")
         )
-        back = skew_join(edges, group_min, ["GROUP_ID"], ["_gid"], "inner")
+        back = skew_join(edges, group_min, ["GROUP_ID"], ["_gid"], "inner", hot=hot_groups)
         proposed = back.groupBy("CLAIM_ID").agg(F.min("_glabel").alias("_new"))
         step = labels.join(proposed, "CLAIM_ID", "left").select(
             "CLAIM_ID", F.least("LABEL", F.coalesce("_new", "LABEL")).alias("LABEL")
         )
         jump = step.select(F.col("CLAIM_ID").alias("_via"), F.col("LABEL").alias("_via_label"))
-        jumped = step.join(jump, step["LABEL"] == jump["_via"], "left").select(
+        # The label of a large cluster is shared by all its claims: a hot join key.
+        jumped = skew_join(step, jump, ["LABEL"], ["_via"], "left").select(
             "CLAIM_ID", F.least("LABEL", F.coalesce("_via_label", "LABEL")).alias("LABEL")
         ).checkpoint(eager=True)
         changed = (
