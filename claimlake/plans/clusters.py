@@ -64,6 +64,9 @@ def connected_claims(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     labels = edges.select("CLAIM_ID").distinct().withColumn("LABEL", F.col("CLAIM_ID"))
     labels = labels.checkpoint(eager=True)
     for round_no in range(max_rounds):
+        # Frequent labels of the previous round (a cheap read of its checkpoint) stand in
+        # for this round's: salting changes only the balance of the join, never its result.
+        hot_labels = frequent_keys(labels, ["LABEL"])
         group_min = (
             edges.join(labels, "CLAIM_ID")
             .groupBy("GROUP_ID")
@@ -77,7 +80,7 @@ def connected_claims(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         jump = step.select(F.col("CLAIM_ID").alias("_via"), F.col("LABEL").alias("_via_label"))
         # The label of a large cluster is shared by all its claims: a hot join key.
-        jumped = skew_join(step, jump, ["LABEL"], ["_via"], "left").select(
+        jumped = skew_join(step, jump, ["LABEL"], ["_via"], "left", hot=hot_labels).select(
             "CLAIM_ID", F.least("LABEL", F.coalesce("_via_label", "LABEL")).alias("LABEL")
         ).checkpoint(eager=True)
         changed = (
