@@ -127,3 +127,23 @@ def read_sidecar(spark: SparkSession, location: str) -> T.StructType:
     """Read a published schema sidecar back as a ``StructType``."""
     text = "".join(r.value for r in spark.read.text(location).collect())
     return T.StructType.fromJson(json.loads(text))
+
+
+# Storage modes accepted by :func:`make_store`, with their usual spellings.
+STORE_MODES = {"path": "path", "local": "path", "catalog": "catalog"}
+
+
+def make_store(mode: str, base: str = "data", catalog: str | None = None,
+               location: str | None = None, sidecar_base: str | None = None):
+    """A store for a mode name (``path`` or ``catalog``, case and spaces ignored).
+
+    ``path`` keeps tables as Parquet folders under ``base``; ``catalog`` keeps managed
+    tables in the layer namespaces of ``catalog`` (the session's current one by default).
+    Any other mode raises ``ValueError``.
+    """
+    kind = STORE_MODES.get((mode or "").strip().lower())
+    if kind == "path":
+        return PathStore(base)
+    if kind == "catalog":
+        return CatalogStore(catalog, location=location, sidecar_base=sidecar_base or base)
+    raise ValueError(f"unknown storage mode {mode!r}; expected 'path' or 'catalog'")

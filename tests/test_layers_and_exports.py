@@ -110,6 +110,15 @@ def test_unknown_export_format_fails(spark):
         export.export_format("xml")
 
 
+def test_store_modes(tmp_folder):
+    from claimlake.sources.store import make_store
+
+    assert isinstance(make_store(" Local ", base=tmp_folder), PathStore)
+    assert isinstance(make_store("CATALOG", base=tmp_folder), CatalogStore)
+    with pytest.raises(ValueError):
+        make_store("databricks")
+
+
 def test_upsert_law_and_idempotence(spark, data_root, tmp_folder):
     source = os.path.join(data_root, "odd")
     merged = incremental.upsert_transactions(spark, source, store=PathStore(tmp_folder))
