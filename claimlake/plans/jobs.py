@@ -55,14 +55,14 @@ def land_raw_claims(spark: SparkSession, source_dir: str, store=None,
                     raise_on_failure: bool = False) -> DataFrame:
     """Land the delivered claim CSV files as the raw claims table and check its key.
 
-    Files whose header lacks a raw claim column are rejected whole and logged.  The
-    table is written before the check, as the layer rules require.
+    Files whose header lacks a raw claim column are rejected whole and listed in the
+    ``rejected_CLAIM`` table.  The table is written before the check, as the layer rules
+    require.
     """
     store = store or PathStore(fresh_folder(spark, "land-claims"))
     outcome = layers.land_raw(spark, feeds.claim_lines(spark, source_dir), RAW_CLAIMS_TABLE,
                               RAW_CLAIM_HEADER_ALIASES, store)
-    for r in outcome.rejected.collect():
-        log.warning("rejected claim file %s: missing %s", r.FILE_NAME, r.MISSING_COLUMNS)
+    _list_rejected(spark, outcome.rejected, store, "rejected_CLAIM")
     _finish(outcome.report, raise_on_failure)
     return store.read(spark, RAW_LAYER, RAW_CLAIMS_TABLE.name)
 
@@ -73,12 +73,19 @@ def land_raw_contracts(spark: SparkSession, source_dir: str, store=None,
     store = store or PathStore(fresh_folder(spark, "land-contracts"))
     outcome = layers.land_raw(spark, feeds.contract_lines(spark, source_dir), RAW_CONTRACTS_TABLE,
                               RAW_CONTRACT_HEADER_ALIASES, store)
-    for r in outcome.rejected.collect():
-        log.warning("rejected contract file %s: missing %s", r.FILE_NAME, r.MISSING_COLUMNS)
+    _list_rejected(spark, outcome.rejected, store, "rejected_CONTRACT")
     _finish(outcome.report, raise_on_failure)
     return store.read(spark, RAW_LAYER, RAW_CONTRACTS_TABLE.name)
 
 
+def _list_rejected(spark: SparkSession, rejected: DataFrame, store, table: str) -> None:
+    """Store the rejected files (name and missing columns) next to the raw table."""
+    store.write(rejected, RAW_LAYER, table)
+    count = store.read(spark, RAW_LAYER, table).count()
+    if count:
+        log.warning("%d delivered files rejected; listed in %s.%s", count, RAW_LAYER, table)
+
+
 def _finish(report: dict, raise_on_failure: bool) -> None:
     _warn(report)
     if raise_on_failure:
