@@ -14,6 +14,13 @@ shuffle join would put all of them in one task, so :func:`skew_join`:
 
 The result equals the plain join.  Spark still picks broadcast or sort-merge from measured
 sizes (AQE), and AQE's own skew handling stays available underneath.
+
+Salts are drawn with ``rand()`` rather than from a hash of the row, so that even a large
+group of identical rows spreads over all salts.  ``rand()`` is seeded per partition, and
+over a deterministic input (a file scan) a recomputed task draws the same salts.  Where
+the input order is not deterministic, Spark marks the shuffle as indeterminate and, after a
+lost executor, reruns the stages that read it instead of mixing old and new output.  Any
+salt is correct in any case, because every right row of a hot key is present in every salt.
 """
 
 from __future__ import annotations
