@@ -205,6 +205,19 @@ def quarantine_bad_claims(spark: SparkSession, source_dir: str, store=None) -> D
     return store.read(spark, CLEAN_LAYER, QUARANTINE_TABLE)
 
 
+def reason_counts(quarantined: DataFrame) -> DataFrame:
+    """Quarantined rows per delivered file and failing column (a row counts once per reason)."""
+    reasons = quarantined.select("FEED_FILE", F.explode(F.split("REASONS", ",")).alias("REASON"))
+    return reasons.groupBy("FEED_FILE", "REASON").agg(F.count(F.lit(1)).cast("long").alias("ROWS"))
+
+
+def quarantine_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many landed claim rows each delivered file sends to quarantine, per failing column,
+    so typing failures can be traced back to the sending system."""
+    _, quarantined = split_claims(feeds.claim_feed(spark, source_dir))
+    return reason_counts(quarantined)
+
+
 def split_transactions(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept rows that pass the serving check, quarantined rows with ``REASON``).
 

@@ -130,6 +130,12 @@ SELECT * FROM (
 ) WHERE REASONS <> ''
 """
 
+QUARANTINE_REASON_COUNTS = "WITH q AS (" + QUARANTINE_BAD_CLAIMS + """)
+SELECT FEED_FILE, REASON, count(*) AS ROWS
+FROM (SELECT FEED_FILE, unnest(string_split(REASONS, ',')) AS REASON FROM q)
+GROUP BY FEED_FILE, REASON
+"""
+
 REFERENCE_SQL = {
     "latest_claim_versions": LATEST_CLAIM_VERSIONS,
     "latest_contract_versions": LATEST_CONTRACT_VERSIONS,
@@ -139,4 +145,5 @@ REFERENCE_SQL = {
     "clean_claims": CLEAN_CLAIMS,
     "clean_contracts": CLEAN_CONTRACTS,
     "quarantine_bad_claims": QUARANTINE_BAD_CLAIMS,
+    "quarantine_reason_counts": QUARANTINE_REASON_COUNTS,
 }
