@@ -92,6 +92,17 @@ def test_lookup_enrich_resolves_each_key_once_and_isolates_failures(spark):
     assert got == [("a", "A"), ("a", "A"), ("a", "A"), ("b", "B"), ("bad", None)]
     assert lookup_enrich(df, "k", resolver, "v").where(F.col("k").isNull()).collect()[0].v is None
 
+    healthy = spark.createDataFrame([(k,) for k in ["x", "y", "x", "x", "y", "z"]], "k string")
+    resolved = spark.sparkContext.accumulator(0)
+
+    def counting(keys):
+        resolved.add(len(keys))
+        return [k * 2 for k in keys]
+
+    rows = lookup_enrich(healthy, "k", counting, "v").collect()
+    assert sorted(r.v for r in rows) == ["xx", "xx", "xx", "yy", "yy", "zz"]
+    assert resolved.value == 3  # each distinct key resolved exactly once
+
 
 def test_claim_type_model_beats_the_majority_share(spark, data_root):
     source = os.path.join(data_root, "sf0.01")
@@ -122,3 +133,32 @@ def test_file_stream_lands_each_file_once_across_restarts(spark, data_root, tmp_
     batch = ingest_claim_lines(lines)
     assert landed.count() == batch.count()
     assert landed.select("FILE_NAME", "LINE_NO").distinct().count() == landed.count()
+
+
+def test_watermark_drops_rows_arriving_after_their_day_closed(spark, tmp_folder):
+    import datetime as dt
+
+    def batch(rows):
+        # Made-up claim feed rows: (claim id, creation time text, amount).
+        return spark.createDataFrame(
+            [("S", cid, "C", "1", "1", "01.01.2020", amount, created, "f.csv", dt.datetime(2021, 1, 1))
+             for cid, created, amount in rows],
+            streams.CLAIM_FEED_SCHEMA,
+        )
+
+    landing, result, ckpt = f"{tmp_folder}/landing", f"{tmp_folder}/result", f"{tmp_folder}/ckpt"
+
+    def run():
+        streams.watermarked_daily_totals(spark, landing, result, ckpt, lateness="2 days").awaitTermination()
+
+    batch([("CL_1", "01.03.2020 10:00", "10"), ("CL_2", "01.03.2020 11:00", "5")]).write.parquet(landing)
+    run()
+    batch([("CL_3", "20.03.2020 10:00", "7")]).write.mode("append").parquet(landing)
+    run()
+    # Made-up late row: created on 1 March, arriving after the watermark passed 18 March.
+    batch([("CL_4", "01.03.2020 12:00", "100"), ("CL_5", "30.03.2020 10:00", "1")]).write.mode("append").parquet(landing)
+    run()
+    run()
+    got = {(r.DAY.isoformat(), r.CLAIMS, str(r.AMOUNT_SUM)) for r in spark.read.parquet(result).collect()}
+    assert ("2020-03-01", 2, "15.00000") in got
+    assert all(day != "2020-03-01" or n == 2 for day, n, _ in got)
