@@ -101,8 +101,10 @@ def test_exports_round_trip(spark, tmp_folder, fmt):
         assert '"a,b""c"' in text and ',"",' in text
     if fmt.lower() == "json":
         folder = f"{tmp_folder}/export/transactions.json"
-        line = next(open(os.path.join(folder, p)).readline() for p in os.listdir(folder) if p.endswith(".json"))
-        assert json.loads(line).keys() == set(TRANSACTION_COLUMNS)
+        lines = [ln for p in os.listdir(folder) if p.endswith(".json")
+                 for ln in open(os.path.join(folder, p)).read().splitlines() if ln.strip()]
+        assert len(lines) == 2
+        assert all(json.loads(ln).keys() == set(TRANSACTION_COLUMNS) for ln in lines)
 
 
 def test_unknown_export_format_fails(spark):
