@@ -84,11 +84,11 @@ def history(df: DataFrame) -> DataFrame:
     delivered very often never lands in one task:
 
     * identical rows are collapsed first (they never start a version);
-    * rows are bucketed by (key, landing day); the previous delivery of a row is found by a
-      window inside its bucket, or, for a bucket's first row, from the last delivery of the
-      key's previous bucket (a window over the key's days, bounded by the calendar);
+    * rows are bucketed by (key, landing hour); the previous delivery of a row is found by
+      a window inside its bucket, or, for a bucket's first row, from the last delivery of
+      the key's previous bucket (a window over the key's buckets, bounded by the calendar);
     * version numbers are prefix counts of version starts: per-bucket counts summed over
-      earlier days plus a running count inside the bucket;
+      earlier buckets plus a running count inside the bucket;
     * each version ends where version ``n + 1`` starts, found by an equi-join.
     """
     keys = CONTRACT_KEY
@@ -96,7 +96,7 @@ def history(df: DataFrame) -> DataFrame:
     attrs = F.struct(*CONTRACT_ATTRIBUTES)
     rows = (
         df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
-        .withColumn("_day", F.date_trunc("day", "RECEIVED_AT"))
+        .withColumn("_day", F.date_trunc("hour", "RECEIVED_AT"))
         .withColumn("_attrs", attrs)
         .withColumn("_order", F.struct(*order))
     )
