@@ -105,7 +105,7 @@ def stratified_sample(
     stratum.  Rather than ranking whole strata, a per-stratum cut-off on the key is chosen
     from the stratum sizes so that a little more than ``per_stratum`` rows fall below it;
     only those candidates are ranked.  A stratum that falls short gets a wider cut-off on
-    the next round.
+    the next round, and the whole stratum in the last one, so the size is always exact.
     """
     u = (F.xxhash64(F.lit(seed), *[F.col(c) for c in token_cols]).cast("double") + 2.0**63) / 2.0**64
     keyed = rows.withColumn("_u", u)
@@ -116,7 +116,7 @@ def stratified_sample(
     k = per_stratum
     margin = 10 * math.sqrt(k) + 10
     cut = {key: min(1.0, (k + margin) / n) if n else 1.0 for key, n in sizes.items()}
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds + 1):
         cut_rows = [(*key, float(c)) for key, c in cut.items()]
         cuts = rows.sparkSession.createDataFrame(
             cut_rows, [*[f"_s{i}" for i in range(len(strata))], "_cut"]
@@ -138,7 +138,8 @@ def stratified_sample(
         if not short:
             break
         for key in short:
-            cut[key] = min(1.0, cut[key] * 4)
+            # Widen four-fold; the last round takes every row of a stratum still short.
+            cut[key] = 1.0 if round_no >= max_rounds - 1 else min(1.0, cut[key] * 4)
     w = Window.partitionBy(*strata).orderBy("_u", *token_cols)
     ranked = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     return ranked.select(*rows.columns)

@@ -162,3 +162,11 @@ def test_watermark_drops_rows_arriving_after_their_day_closed(spark, tmp_folder)
     got = {(r.DAY.isoformat(), r.CLAIMS, str(r.AMOUNT_SUM)) for r in spark.read.parquet(result).collect()}
     assert ("2020-03-01", 2, "15.00000") in got
     assert all(day != "2020-03-01" or n == 2 for day, n, _ in got)
+
+
+def test_sample_size_is_exact_even_when_cutoffs_fall_short(spark):
+    df = spark.range(5000).select(
+        (F.col("id") % 3).alias("s"), F.col("id").alias("token"), F.lit(1).alias("v")
+    )
+    got = approx.stratified_sample(df, ["s"], 200, seed=1, token_cols=["token"], max_rounds=1)
+    assert Counter(r.s for r in got.collect()) == {0: 200, 1: 200, 2: 200}
