@@ -168,6 +168,32 @@ WHERE T_CREATION_DATE IS NOT NULL
   AND epoch_us(RECEIVED_AT) - epoch_us(T_CREATION_DATE) > 30 * 86400000000
 """
 
+
+_RAW_CLAIM_NAMES = "['SOURCE_SYSTEM', 'CLAIM_ID', 'CONTRACT_SOURCE_SYSTEM', 'CONTRAT_ID', 'CLAIM_TYPE', 'DATE_OF_LOSS', 'AMOUNT', 'CREATION_DATE']"
+_RAW_CONTRACT_NAMES = "['SOURCE_SYSTEM', 'CONTRACT_ID', 'CONTRACT_TYPE', 'INSURED_PERIOD_FROM', 'INSURED_PERIOD_TO', 'CREATION_DATE']"
+
+CSV_SCHEMA_DRIFT = f"""
+WITH heads AS (
+  SELECT FILE_NAME, arg_min(LINE, LINE_NO) AS raw, {_RAW_CLAIM_NAMES} AS expected FROM claim_lines GROUP BY FILE_NAME
+  UNION ALL
+  SELECT FILE_NAME, arg_min(LINE, LINE_NO), {_RAW_CONTRACT_NAMES} FROM contract_lines GROUP BY FILE_NAME
+),
+named AS (
+  SELECT FILE_NAME, expected,
+    list_transform(
+      string_split(regexp_replace(regexp_replace(raw, '^' || chr(65279), ''), '\\r+$', ''), ','),
+      lambda n: regexp_replace(n, '^"(.*)"$', '\\1')) AS names
+  FROM heads
+)
+SELECT FILE_NAME,
+  array_to_string(names, ',') AS HEADER,
+  array_to_string(list_filter(expected, lambda x: NOT list_contains(names, x)), ',') AS MISSING,
+  array_to_string(list_filter(names, lambda x: NOT list_contains(expected, x)), ',') AS EXTRA,
+  list_filter(names, lambda x: list_contains(expected, x))
+    = list_filter(expected, lambda x: list_contains(names, x)) AS SAME_ORDER
+FROM named
+"""
+
 REFERENCE_SQL = {
     "key_uniqueness_report": KEY_UNIQUENESS_REPORT,
     "contract_key_collisions": CONTRACT_KEY_COLLISIONS,
@@ -184,4 +210,5 @@ REFERENCE_SQL = {
     "feed_file_manifest": FEED_FILE_MANIFEST,
     "redelivered_rows": REDELIVERED_ROWS,
     "late_arrivals": LATE_ARRIVALS,
+    "csv_schema_drift": CSV_SCHEMA_DRIFT,
 }
