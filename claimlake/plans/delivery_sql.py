@@ -5,50 +5,87 @@ by a comma (one is appended to every line); that reading equals the comma-outsid
 split for lines whose unquoted fields hold no quote character.
 """
 
-_CLAIM_LINES_CTES = r"""cleaned AS (
-  SELECT FILE_NAME, LINE_NO, regexp_replace(regexp_replace(LINE, '^' || chr(65279), ''), '\r+$', '') AS text
-  FROM claim_lines
+_FIELDS = r"""regexp_extract_all({text} || ',', '("[^"]*"|[^,"]*),', 1)"""
+_UNQUOTE = r"""regexp_replace({v}, '^"(.*)"$', '\1')"""
+_CLEAN = r"""regexp_replace(regexp_replace({line}, '^' || chr(65279), ''), '\r+$', '')"""
+
+RAW_CLAIM_COLUMNS = ["SOURCE_SYSTEM", "CLAIM_ID", "CONTRACT_SOURCE_SYSTEM", "CONTRAT_ID", "CLAIM_TYPE",
+                     "DATE_OF_LOSS", "AMOUNT", "CREATION_DATE"]
+RAW_CONTRACT_COLUMNS = ["SOURCE_SYSTEM", "CONTRACT_ID", "CONTRACT_TYPE", "INSURED_PERIOD_FROM",
+                        "INSURED_PERIOD_TO", "CREATION_DATE"]
+
+
+def _lines_ctes(table: str, alias_from: str, alias_to: str) -> str:
+    """``cleaned``, ``heads``, ``named`` and ``data`` over one table of delivered lines."""
+    name = _UNQUOTE.format(v="n")
+    return f"""WITH cleaned AS (
+  SELECT FILE_NAME, LINE_NO, {_CLEAN.format(line="LINE")} AS text FROM {table}
 ),
 heads AS (
   SELECT FILE_NAME, arg_min(text, LINE_NO) AS header, min(LINE_NO) AS header_no FROM cleaned GROUP BY FILE_NAME
 ),
 named AS (
   SELECT FILE_NAME, header, header_no,
-    list_transform(regexp_extract_all(header || ',', '("[^"]*"|[^,"]*),', 1),
-      lambda n: CASE WHEN regexp_replace(n, '^"(.*)"$', '\1') = 'CONTRACT_ID' THEN 'CONTRAT_ID'
-                     ELSE regexp_replace(n, '^"(.*)"$', '\1') END) AS names
+    list_transform({_FIELDS.format(text="header")},
+      lambda n: CASE WHEN {name} = '{alias_from}' THEN '{alias_to}' ELSE {name} END) AS names
   FROM heads
 ),
 data AS (
   SELECT c.FILE_NAME, c.LINE_NO, n.names,
-    list_transform(regexp_extract_all(c.text || ',', '("[^"]*"|[^,"]*),', 1),
-      lambda f: nullif(regexp_replace(f, '^"(.*)"$', '\1'), '')) AS fields
+    list_transform({_FIELDS.format(text="c.text")}, lambda f: nullif({_UNQUOTE.format(v="f")}, '')) AS fields
   FROM cleaned c JOIN named n ON c.FILE_NAME = n.FILE_NAME
   WHERE c.LINE_NO > n.header_no AND c.text <> '' AND c.text <> n.header
-)"""
+)
+"""
+
+
+def _bound(columns: list[str]) -> str:
+    return ",\n".join(f"  fields[nullif(list_position(names, '{c}'), 0)] AS {c}" for c in columns)
+
+
+def _accepted(columns: list[str]) -> str:
+    return "list_has_all(names, [" + ", ".join(f"'{c}'" for c in columns) + "])"
+
+
+_CLAIMS = _lines_ctes("claim_lines", "CONTRACT_ID", "CONTRAT_ID")
+_CONTRACTS = _lines_ctes("contract_lines", "INSUDRED_PERIOD_TO", "INSURED_PERIOD_TO")
+
+CSV_INGEST = _CLAIMS + "SELECT FILE_NAME, LINE_NO,\n" + _bound(RAW_CLAIM_COLUMNS) + "\nFROM data\n"
+
+# Every data line of accepted claim files, with its file and line number.
+CLAIM_FILE_ROWS = (_CLAIMS + "SELECT FILE_NAME, LINE_NO,\n" + _bound(RAW_CLAIM_COLUMNS)
+                   + "\nFROM data WHERE " + _accepted(RAW_CLAIM_COLUMNS) + "\n")
+
+LAND_RAW_CLAIMS = (_CLAIMS + "SELECT\n" + _bound(RAW_CLAIM_COLUMNS)
+                   + "\nFROM data WHERE " + _accepted(RAW_CLAIM_COLUMNS) + "\n")
 
-_BOUND_COLUMNS = r"""
-  fields[nullif(list_position(names, 'SOURCE_SYSTEM'), 0)] AS SOURCE_SYSTEM,
-  fields[nullif(list_position(names, 'CLAIM_ID'), 0)] AS CLAIM_ID,
-  fields[nullif(list_position(names, 'CONTRACT_SOURCE_SYSTEM'), 0)] AS CONTRACT_SOURCE_SYSTEM,
-  fields[nullif(list_position(names, 'CONTRAT_ID'), 0)] AS CONTRAT_ID,
-  fields[nullif(list_position(names, 'CLAIM_TYPE'), 0)] AS CLAIM_TYPE,
-  fields[nullif(list_position(names, 'DATE_OF_LOSS'), 0)] AS DATE_OF_LOSS,
-  fields[nullif(list_position(names, 'AMOUNT'), 0)] AS AMOUNT,
-  fields[nullif(list_position(names, 'CREATION_DATE'), 0)] AS CREATION_DATE"""
+LAND_RAW_CONTRACTS = (_CONTRACTS + "SELECT\n" + _bound(RAW_CONTRACT_COLUMNS)
+                      + "\nFROM data WHERE " + _accepted(RAW_CONTRACT_COLUMNS) + "\n")
 
-# Files whose header holds every raw claim column.
-_ACCEPTED = r"""list_has_all(names, ['SOURCE_SYSTEM', 'CLAIM_ID', 'CONTRACT_SOURCE_SYSTEM', 'CONTRAT_ID',
-  'CLAIM_TYPE', 'DATE_OF_LOSS', 'AMOUNT', 'CREATION_DATE'])"""
 
-CSV_INGEST = "WITH " + _CLAIM_LINES_CTES + "\nSELECT FILE_NAME, LINE_NO," + _BOUND_COLUMNS + "\nFROM data\n"
+def _malformed(table: str) -> str:
+    return f"""
+  SELECT c.FILE_NAME, c.LINE_NO,
+    CASE WHEN c.text = '' THEN 'BLANK' WHEN c.text = h.header THEN 'REPEATED_HEADER'
+         WHEN len({_FIELDS.format(text="c.text")}) < len({_FIELDS.format(text="h.header")}) THEN 'SHORT'
+         WHEN len({_FIELDS.format(text="c.text")}) > len({_FIELDS.format(text="h.header")}) THEN 'LONG' END AS KIND,
+    CASE WHEN c.text <> '' AND c.text <> h.header
+         THEN CAST(len({_FIELDS.format(text="c.text")}) AS INTEGER) END AS FIELDS,
+    CAST(len({_FIELDS.format(text="h.header")}) AS INTEGER) AS EXPECTED
+  FROM (SELECT FILE_NAME, LINE_NO, {_CLEAN.format(line="LINE")} AS text FROM {table}) c
+  JOIN (SELECT FILE_NAME, arg_min({_CLEAN.format(line="LINE")}, LINE_NO) AS header, min(LINE_NO) AS header_no
+        FROM {table} GROUP BY FILE_NAME) h
+    ON c.FILE_NAME = h.FILE_NAME AND c.LINE_NO > h.header_no"""
 
-CLAIM_FILE_ROWS = ("WITH " + _CLAIM_LINES_CTES + "\nSELECT FILE_NAME, LINE_NO," + _BOUND_COLUMNS
-                   + "\nFROM data WHERE " + _ACCEPTED + "\n")
 
-LAND_RAW_CLAIMS = "WITH " + _CLAIM_LINES_CTES + "\nSELECT" + _BOUND_COLUMNS + "\nFROM data WHERE " + _ACCEPTED + "\n"
+CSV_MALFORMED_LINES = (
+    "SELECT * FROM (" + _malformed("claim_lines") + "\n  UNION ALL" + _malformed("contract_lines")
+    + "\n) WHERE KIND IS NOT NULL\n"
+)
 
 REFERENCE_SQL = {
     "csv_ingest": CSV_INGEST,
     "land_raw_claims": LAND_RAW_CLAIMS,
+    "land_raw_contracts": LAND_RAW_CONTRACTS,
+    "csv_malformed_lines": CSV_MALFORMED_LINES,
 }
