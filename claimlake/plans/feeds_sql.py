@@ -8,7 +8,7 @@ apply.  The transactions fragment keeps the claim id as ``NSE_KEY`` in place of
 counts and groupings over digests equal those over the ids they hash.
 """
 
-TYPED_CLAIMS = r"""
+_TYPED_CLAIMS = r"""
 tc AS (
   SELECT c.*,
     CASE WHEN regexp_full_match(CONTRAT_ID, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
@@ -19,10 +19,10 @@ tc AS (
          THEN TRY_CAST(trim(AMOUNT) AS DECIMAL(16,5)) END AS T_AMOUNT,
     CASE WHEN regexp_full_match(CREATION_DATE, '[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}')
          THEN TRY_STRPTIME(CREATION_DATE, '%d.%m.%Y %H:%M') END AS T_CREATION_DATE
-  FROM claim_feed c
+  FROM {source} c
 )"""
 
-TYPED_CONTRACTS = r"""
+_TYPED_CONTRACTS = r"""
 tk AS (
   SELECT k.*,
     CASE WHEN regexp_full_match(CONTRACT_ID, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
@@ -33,9 +33,23 @@ tk AS (
          THEN CAST(TRY_STRPTIME(INSURED_PERIOD_TO, '%d.%m.%Y') AS DATE) END AS T_TO,
     CASE WHEN regexp_full_match(CREATION_DATE, '[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}')
          THEN TRY_STRPTIME(CREATION_DATE, '%d.%m.%Y %H:%M') END AS T_CREATION_DATE
-  FROM contract_feed k
+  FROM {source} k
 )"""
 
+
+def typed_claims(source: str = "claim_feed") -> str:
+    """``tc``: claim rows of ``source`` with their typed columns (``T_*``)."""
+    return _TYPED_CLAIMS.replace("{source}", source)
+
+
+def typed_contracts(source: str = "contract_feed") -> str:
+    """``tk``: contract rows of ``source`` with their typed columns (``T_*``)."""
+    return _TYPED_CONTRACTS.replace("{source}", source)
+
+
+TYPED_CLAIMS = typed_claims()
+TYPED_CONTRACTS = typed_contracts()
+
 TRANSACTIONS = r"""
 tx AS (
   SELECT
