@@ -28,17 +28,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _year_zero(c: Column) -> Column:
+    """Year ``0000``, which the calendar parser accepts but names no real day."""
+    return F.substring(c, 7, 4) == "0000"
+
+
 def parse_date(c: Column | str) -> Column:
     """``dd.MM.yyyy`` naming a real day, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(_DATE_SHAPE), F.try_to_date(c, DATE_PATTERN))
+    return F.when(c.rlike(_DATE_SHAPE) & ~_year_zero(c), F.try_to_date(c, DATE_PATTERN))
 
 
 def parse_timestamp(c: Column | str) -> Column:
     """``dd.MM.yyyy HH:mm`` read as UTC whatever the session time zone, else NULL."""
     c = _col(c)
     return F.when(
-        c.rlike(_TIMESTAMP_SHAPE),
+        c.rlike(_TIMESTAMP_SHAPE) & ~_year_zero(c),
         F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(TIMESTAMP_PATTERN + " xx")),
     )
 

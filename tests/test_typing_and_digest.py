@@ -88,3 +88,8 @@ def test_md4_udf_handles_nulls_and_long_ids(spark):
     expected = [None if v is None else reference([v.encode("utf-8")])[0] for v in values]
     assert got == expected
     assert got[0] == RFC_VECTORS["a"] and got[2] == RFC_VECTORS[""]
+
+
+def test_year_zero_is_not_a_day(spark):
+    assert _one(spark, ["01.01.0000", "01.01.0001"], parse_date)[0] is None
+    assert _one(spark, ["01.01.0000 10:00"], parse_timestamp) == [None]

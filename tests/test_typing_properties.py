@@ -47,3 +47,36 @@ def test_decimal_rule_matches_its_statement(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse_decimal(F.col("v"))).collect()]
     assert got == [expected_decimal(v) for v in values]
+
+
+def expected_date(text: str):
+    import datetime as dt
+
+    m = re.fullmatch(r"([0-9]{2})\.([0-9]{2})\.([0-9]{4})", text)
+    if not m or int(m.group(3)) == 0:
+        return None
+    try:
+        return dt.date(int(m.group(3)), int(m.group(2)), int(m.group(1)))
+    except ValueError:
+        return None
+
+
+date_texts = st.lists(
+    st.one_of(
+        st.builds(lambda d, m, y: f"{d:02d}.{m:02d}.{y:04d}",
+                  st.integers(0, 32), st.integers(0, 13), st.integers(1000, 2999)),
+        st.builds(lambda d, m, y: f"{d}.{m}.{y}", st.integers(1, 31), st.integers(1, 12), st.integers(0, 99)),
+        st.text(alphabet="0123456789.- :", max_size=12),
+    ),
+    min_size=50, max_size=200,
+)
+
+
+@settings(max_examples=4, deadline=None)
+@given(date_texts)
+def test_date_rule_matches_its_statement(spark, values):
+    from claimlake.functions.typing import parse_date
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(parse_date(F.col("v"))).collect()]
+    assert got == [expected_date(v) for v in values]
