@@ -80,3 +80,38 @@ def test_date_rule_matches_its_statement(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse_date(F.col("v"))).collect()]
     assert got == [expected_date(v) for v in values]
+
+
+def expected_epoch(text: str):
+    import datetime as dt
+
+    m = re.fullmatch(r"([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2})", text)
+    if not m or int(m.group(3)) == 0:
+        return None
+    try:
+        stamp = dt.datetime(int(m.group(3)), int(m.group(2)), int(m.group(1)),
+                            int(m.group(4)), int(m.group(5)), tzinfo=dt.timezone.utc)
+    except ValueError:
+        return None
+    return int(stamp.timestamp())
+
+
+stamp_texts = st.lists(
+    st.one_of(
+        st.builds(lambda d, mo, y, h, mi: f"{d:02d}.{mo:02d}.{y:04d} {h:02d}:{mi:02d}",
+                  st.integers(1, 31), st.integers(1, 12), st.integers(1900, 2100),
+                  st.integers(0, 25), st.integers(0, 61)),
+        st.text(alphabet="0123456789.: ", max_size=18),
+    ),
+    min_size=50, max_size=200,
+)
+
+
+@settings(max_examples=4, deadline=None)
+@given(stamp_texts)
+def test_timestamp_rule_matches_its_statement(spark, values):
+    from claimlake.functions.typing import parse_timestamp
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(F.unix_seconds(parse_timestamp(F.col("v")))).collect()]
+    assert got == [expected_epoch(v) for v in values]
