@@ -87,7 +87,8 @@ def heavy_contracts(tx: DataFrame, share: float = 0.01, slack: float = 0.9) -> D
 
 def approx_heavy_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contracts carrying at least one percent of all transaction rows."""
-    return heavy_contracts(materialized(transactions_from_feeds(spark, source_dir)))
+    tx = transactions_from_feeds(spark, source_dir).select("CONTRACT_SOURCE_SYSTEM_ID")
+    return heavy_contracts(materialized(tx))
 
 
 def stratified_sample(

@@ -27,7 +27,8 @@ def materialized(df: DataFrame) -> DataFrame:
     """``df`` written once to the session's shared checkpoint folder.
 
     Used where a plan is read more than once (a frequent-key pass and then the join), so
-    the transactions are computed once and the lineage is cut.
+    the transactions are computed once and the lineage is cut; callers project to the
+    columns they need first, since a checkpoint stores every column it is given.
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -243,7 +244,10 @@ def running_totals(tx: DataFrame) -> DataFrame:
 
 def running_contract_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running contract value in loss-date order for every matched transaction."""
-    return running_totals(materialized(transactions_from_feeds(spark, source_dir)))
+    tx = transactions_from_feeds(spark, source_dir).select(
+        "CONTRACT_SOURCE_SYSTEM_ID", "NSE_ID", "BUSINESS_DATE", "CONFORMED_VALUE"
+    )
+    return running_totals(materialized(tx))
 
 
 def top_claims_per_contract(tx: DataFrame, n: int = 3) -> DataFrame:
@@ -277,7 +281,10 @@ def top_claims_per_contract(tx: DataFrame, n: int = 3) -> DataFrame:
 
 def claim_rank_in_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each contract's three largest claims by conformed value."""
-    return top_claims_per_contract(materialized(transactions_from_feeds(spark, source_dir)), 3)
+    tx = transactions_from_feeds(spark, source_dir).select(
+        "CONTRACT_SOURCE_SYSTEM_ID", "NSE_ID", "CONFORMED_VALUE"
+    )
+    return top_claims_per_contract(materialized(tx), 3)
 
 
 def outliers(tx: DataFrame, threshold: float = 3.0, min_rows: int = 5) -> DataFrame:
@@ -305,7 +312,10 @@ def outliers(tx: DataFrame, threshold: float = 3.0, min_rows: int = 5) -> DataFr
 
 def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims more than three standard deviations from their contract's mean value."""
-    return outliers(materialized(transactions_from_feeds(spark, source_dir)))
+    tx = transactions_from_feeds(spark, source_dir).select(
+        "CONTRACT_SOURCE_SYSTEM_ID", "NSE_ID", "CONFORMED_VALUE"
+    )
+    return outliers(materialized(tx))
 
 
 # --- claims against contracts -----------------------------------------------------------
