@@ -155,3 +155,16 @@ def test_serving_rows_equal_claim_transactions(spark, data_root):
     tx = transactions_from_feeds(spark, source)
     assert sorted(map(tuple, served.select(*cols).collect()), key=str) == sorted(
         map(tuple, tx.select(*cols).collect()), key=str)
+
+
+def test_catalog_refresh_reports_and_stores_the_same_rows(spark, data_root, tmp_folder):
+    source = os.path.join(data_root, "sf0.001")
+    folders = PathStore(tmp_folder + "-path")
+    catalog = CatalogStore(location=f"{tmp_folder}/wh", sidecar_base=f"{tmp_folder}/sc")
+    by_path = [tuple(r) for r in jobs.full_refresh(spark, source, folders).collect()]
+    by_catalog = [tuple(r) for r in jobs.full_refresh(spark, source, catalog).collect()]
+    assert by_path == by_catalog
+    for layer, table in (("10_raw", "raw_CLAIM"), ("20_clean", "clean_CONTRACT")):
+        a = sorted(map(tuple, folders.read(spark, layer, table).collect()), key=str)
+        b = sorted(map(tuple, catalog.read(spark, layer, table).collect()), key=str)
+        assert a == b
