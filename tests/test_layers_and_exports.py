@@ -168,3 +168,18 @@ def test_catalog_refresh_reports_and_stores_the_same_rows(spark, data_root, tmp_
         a = sorted(map(tuple, folders.read(spark, layer, table).collect()), key=str)
         b = sorted(map(tuple, catalog.read(spark, layer, table).collect()), key=str)
         assert a == b
+
+
+@pytest.mark.parametrize("fmt", ["json", "parquet"])
+def test_export_reads_back_as_the_rendered_serving_rows(spark, data_root, tmp_folder, fmt):
+    source = os.path.join(data_root, "sf0.001")
+    run_ts = dt.datetime(2024, 5, 1, 12, 0, 0, 654321, tzinfo=dt.timezone.utc)
+    store = PathStore(tmp_folder)
+    store.write(conform_schema(transactions_from_feeds(spark, source, run_ts), TRANSACTIONS), SERVING_LAYER,
+                TRANSACTIONS_TABLE.name)
+    serving = store.read(spark, SERVING_LAYER, TRANSACTIONS_TABLE.name)
+    back = export.serving_export(spark, serving, fmt, f"{tmp_folder}/export/transactions")
+    rendered = export.format_timestamps(serving)
+    assert back.dtypes == rendered.dtypes
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rendered.collect()), key=str)
+    assert {r.SYSTEM_TIMESTAMP for r in back.collect()} == {"2024-05-01 12:00:00"}
