@@ -173,14 +173,14 @@ def main_text(page: str | None) -> str:
         while level and tags[level] not in ("div", "section", "body", "td", "html"):
             level -= 1
         # Headings are often kept beside the element with the text.
+        inside = lambda elements, n: elements[n : n + 1] == around[0][n : n + 1]
         while level and all(
             re.search(r"/h[1-6]\b[^/]*$", path)
             for elements, path, _ in found
-            if around[0][level - 1] in elements and around[0][level] not in elements
+            if inside(elements, level - 1) and not inside(elements, level)
         ):
             level -= 1
-    article = around[0][level]
-    return "\n".join(text for elements, _, text in found if article in elements)
+    return "\n".join(text for elements, _, text in found if elements[level : level + 1] == around[0][level : level + 1])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
