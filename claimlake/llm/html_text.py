@@ -25,6 +25,8 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements nested deeper stand beside each other, as browsers have it.
+DEEPEST = 512
 #: Elements whose content is no text of the page, and those that hold no part of an article.
 _HIDDEN = frozenset("head script style noscript template iframe object svg math audio video canvas title".split())
 _BESIDE = frozenset("nav aside footer form button select textarea dialog menu".split())
@@ -119,6 +121,8 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
         if tag in _EMPTY:
             pieces.append(" ")
             continue
+        if len(stack) > DEEPEST:
+            close(len(stack) - 1)
         number += 1
         apart = stack[-1][2] or _set_apart(tag, part["attributes"], {e[0] for e in stack})
         stack.append((tag, number, apart))
