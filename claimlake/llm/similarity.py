@@ -7,12 +7,15 @@ The join is exact, apart from equal 64-bit hashes of different shingles:
 2. Sets of linked documents differ in few shingles.  A set is dealt into one part more than
    that number by its shingles' hashes, so linked sets agree in a whole part.  Sets that
    agree in a part meet at the smallest of them, so a group's size never squares.
-3. Where sets meet, a T-occurrence search finds the links: the inverted lists of a set's
+3. Every set has a sketch: how many of its shingles fall into each of some buckets.  Two
+   sketches never differ by more than their sets, so sets that are unlike all others at a
+   meeting place leave it before any text is moved.
+4. Where sets still meet, a T-occurrence search finds the links: the inverted lists of a set's
    shingles are merged, all but the longest ones, and the documents found often enough are
    looked up in the long lists by binary search (DivideSkip).
-4. A meeting place with very many sets is split into blocks, and every pair of blocks is
+5. A meeting place with very many sets is split into blocks, and every pair of blocks is
    searched in a task of its own.
-5. Links are reduced to one for each document and meeting place; connected components of
+6. Links are reduced to one for each document and meeting place; connected components of
    those are the result.
 """
 
@@ -86,12 +89,28 @@ def _signatures(shingles: np.ndarray, percent: int, lows: np.ndarray) -> np.ndar
     return np.concatenate(out) if out else shingles[:0]
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Shingles in each bucket, about eight on average; there are 2 ** n buckets."""
+    buckets = 1 << max(4, (len(shingles) // 8).bit_length() - 1)
+    return np.bincount((mix(shingles) & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets).astype(np.uint16)
+
+
+def _folded(sketch: np.ndarray, buckets: int) -> np.ndarray:
+    """A sketch as it would be with fewer buckets."""
+    return sketch.reshape(-1, buckets).sum(axis=0, dtype=np.int32)
+
+
 def _profiles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), *_fingerprint(s)) for w in words_of(batch.column(1), lower=True) for s in _sets(w, size)]
-            columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ((), (), ()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "high", "low"])
+            rows = [
+                (len(s), *_fingerprint(s), _sketch(s).tobytes())
+                for w in words_of(batch.column(1), lower=True)
+                for s in _sets(w, size)
+            ]
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, types)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "high", "low", "sketch"])
 
     return run
 
@@ -113,11 +132,35 @@ def _signature_rows(size: int, percent: int):
     return run
 
 
-def _with_sets(size: int):
+def _plausible(percent: int):
+    """The members of each meeting place whose sketch is near enough to another one's there."""
+
+    def near_another(sizes: np.ndarray, sketches: list[np.ndarray]) -> np.ndarray:
+        order = np.argsort(sizes, kind="stable")
+        found = np.zeros(len(sizes), dtype=bool)
+        sorted_sizes = sizes[order]
+        for buckets in {len(x) for x in sketches}:
+            # Sets with this many buckets against those as large or larger; others are folded.
+            own = np.flatnonzero([len(sketches[i]) == buckets for i in order])
+            last = int(np.searchsorted(sorted_sizes, sorted_sizes[own[-1]] * 100 // percent, side="right"))
+            table = np.array([_folded(sketches[i], buckets) for i in order[own[0] : last]])
+            for at in own:
+                end = int(np.searchsorted(sorted_sizes, sorted_sizes[at] * 100 // percent, side="right"))
+                if end == at + 1:
+                    continue
+                apart = np.abs(table[at + 1 - own[0] : end - own[0]] - table[at - own[0]]).sum(axis=1)
+                near = apart * (100 + percent) <= (sorted_sizes[at] + sorted_sizes[at + 1 : end]) * (100 - percent)
+                if near.any():
+                    found[order[at]] = True
+                    found[order[at + 1 : end][near]] = True
+        return found
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s.tobytes() for w in words_of(batch.column(1), lower=True) for s in _sets(w, size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+        for table in groups(batches, ["leader", "row", "column"]):
+            if len(table) > 1:
+                sketches = [np.frombuffer(x, np.uint16) for x in table["sketch"].to_pylist()]
+                keep = near_another(table["n_shingles"].to_numpy(), sketches)
+                yield from table.select(["doc_id", "leader", "row", "column"]).filter(pa.array(keep)).to_batches()
 
     return run
 
@@ -157,13 +200,13 @@ def t_occurrence_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[i
             yield number, found[linked]
 
 
-def _search(percent: int):
+def _search(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, ["leader", "row", "column"]):
             if len(table) < 2:
                 continue
             ids = table["doc_id"].to_numpy()
-            sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+            sets = [s for words in words_of(table["text"], lower=True) for s in _sets(words, size)]
             root = np.arange(len(ids))
 
             def find(x: int) -> int:
@@ -201,12 +244,12 @@ def link_similar(
     """
     documents = documents.select("doc_id", "text")
     profiles = stored(
-        documents.mapInArrow(_profiles(shingle), "doc_id long, n_shingles long, high long, low long"), "profiles"
+        documents.mapInArrow(_profiles(shingle), "doc_id long, n_shingles long, high long, low long, sketch binary"), "profiles"
     )
     classes = stored(
         profiles.where("n_shingles > 0 and doc_id is not null")
         .groupBy("high", "low")
-        .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles")),
+        .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "equal-sets",
     )
     # A class's signatures count once, however many documents it has.
@@ -221,7 +264,7 @@ def link_similar(
         "shared-signatures",
     )
     met = stored(signatures.join(shared, "signature").select("leader", "high").distinct(), "meetings")
-    members = met.join(classes, "high").select("leader", F.col("first").alias("doc_id"), "n_shingles")
+    members = met.join(classes, "high").select("leader", F.col("first").alias("doc_id"), "n_shingles", "sketch")
     blocks = members.groupBy("leader").agg(
         F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks")
     )
@@ -230,19 +273,19 @@ def link_similar(
         members.join(blocks, "leader")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "leader", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")),
+        .withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
+        .select("doc_id", "leader", "row", "column", "n_shingles", "sketch")
+        .repartition("leader", "row", "column")
+        .sortWithinPartitions("leader", "row", "column")
+        .mapInArrow(_plausible(percent), "doc_id long, leader long, row int, column int"),
         "search-cells",
     )
-    sets = (
-        documents.join(cells.select("doc_id").distinct(), "doc_id")
-        .mapInArrow(_with_sets(shingle), "doc_id long, shingles binary")
-        .dropDuplicates(["doc_id"])
-    )
+    # Texts take less room than their sets, so those are made again where they are searched.
     links = (
-        cells.join(stored(sets, "shingle-sets"), "doc_id")
+        cells.join(documents, "doc_id")
         .repartition("leader", "row", "column")
         .sortWithinPartitions("leader", "row", "column", "doc_id")
-        .mapInArrow(_search(percent), "a long, b long")
+        .mapInArrow(_search(shingle, percent), "a long, b long")
     )
     roots = components(links)
     named = classes.join(roots, F.col("first") == F.col("node"), "left").select(
