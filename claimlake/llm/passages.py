@@ -7,11 +7,12 @@ move each text thirteen times, so windows are found in steps:
 1. Every window names its *anchor*: the run of four words in it with the smallest hash.
    Equal windows name equal anchors, and neighbouring windows mostly share theirs.  An
    aggregation finds the anchors that occur in several documents, with the smallest of
-   those documents, the anchor's *leader*.
-2. Neighbouring windows whose anchors have one leader form a *passage*.  Equal windows have
-   one leader, so they lie in passages of the same leader.  Equal passages are collapsed
-   before they are moved, however many documents hold them.
-3. The passages are dealt out by leader.  Each task confirms the windows that recur among
+   those documents, the anchor's *leader*, and the part of the leader that it lies in.
+2. Neighbouring windows whose anchors have one leader and part form a *passage*.  Equal
+   windows have equal anchors, so they lie in passages of the same part.  Equal passages are
+   collapsed before they are moved, however many documents hold them.
+3. The passages are dealt out by the parts of leaders, so edited copies of one document,
+   however many, are spread over its parts.  Each task confirms the windows that recur among
    its passages, compiles them into an Aho-Corasick automaton over words and streams its
    passages through it, which locates every occurrence of every confirmed window.
 4. The located words go back to their documents, which are cut.
@@ -37,6 +38,8 @@ WINDOW = 13
 _ANCHOR = 4
 #: Words of passages that one automaton is compiled for, unless one leader has more.
 SHARD_WORDS = 200_000
+#: Words of a leader in one part.
+PART_WORDS = 32
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +54,7 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts[whole], (starts + best)[whole], grams
 
 
-def _anchor_rows(window: int, every: bool):
+def _anchor_rows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -59,21 +62,20 @@ def _anchor_rows(window: int, every: bool):
                 _, anchors, grams = _anchors(words, window)
                 anchors = np.unique(anchors)
                 document = np.searchsorted(words.offsets, anchors, side="right") - 1
-                columns = [grams[anchors].view(np.int64), ids[words.first + document]]
-                if every:
-                    columns.append((anchors - words.offsets[document]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc_id", "at"][: len(columns)])
+                at = (anchors - words.offsets[document]).astype(np.int32)
+                columns = [grams[anchors].view(np.int64), ids[words.first + document], at]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc_id", "at"])
 
     return run
 
 
 def _passages(window: int):
-    """Runs of windows whose anchors have one leader, as text."""
+    """Runs of windows whose anchors have one leader and part, as text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            at, leaders = batch.column(2), batch.column(3)
+            at, leaders, parts = batch.column(2), batch.column(3), batch.column(4)
             rows: list[tuple] = []
             for words in words_of(batch.column(1)):
                 starts, anchors, _ = _anchors(words, window)
@@ -84,21 +86,25 @@ def _passages(window: int):
                     order = np.argsort(known, kind="stable")
                     known = known[order]
                     leader = leaders[words.first + i].values.to_numpy()[order]
+                    part = parts[words.first + i].values.to_numpy()[order]
                     place = np.searchsorted(known, anchors[lo:hi] - base)
                     place[place == len(known)] = 0
                     hit = known[place] == anchors[lo:hi] - base
-                    own = leader[place]
+                    own, within = leader[place], part[place]
                     # Windows of one document start at consecutive words.
-                    cut = np.flatnonzero((hit[1:] != hit[:-1]) | (own[1:] != own[:-1])) + 1
+                    changes = (hit[1:] != hit[:-1]) | (own[1:] != own[:-1]) | (within[1:] != within[:-1])
+                    cut = np.flatnonzero(changes) + 1
                     for a, b in zip(np.r_[0, cut], np.r_[cut, hi - lo]):
                         if b > a and hit[a]:
                             first = int(starts[lo + a])
                             end = int(starts[lo + b - 1]) + window
                             text = words.data[words.starts[first] : words.ends[end - 1]].tobytes()
                             key = b" ".join(text.split())
-                            rows.append((int(own[a]), blake2b(key, digest_size=16).digest(), key, ids[words.first + i], int(first - base), end - first))
-            names = ["leader", "passage", "words", "doc_id", "at", "length"]
-            types = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int32()]
+                            digest = blake2b(key, digest_size=16).digest()
+                            place_in_text = ids[words.first + i], int(first - base), end - first
+                            rows.append((int(own[a]), int(within[a]), digest, key, *place_in_text))
+            names = ["leader", "part", "passage", "words", "doc_id", "at", "length"]
+            types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int32()]
             columns = list(zip(*rows)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
@@ -157,12 +163,12 @@ def _confirm(window: int, shard_words: int):
         ]
         flags = _locate(passages, table["first"].to_numpy(), window)
         spans = pa.array([_covered(f, window) for f in flags], pa.list_(pa.list_(pa.int32())))
-        columns = [table[c].combine_chunks() for c in ("leader", "passage", "first")]
-        return pa.RecordBatch.from_arrays([*columns, spans], ["leader", "passage", "first", "spans"])
+        columns = [table[c].combine_chunks() for c in ("leader", "part", "passage", "first")]
+        return pa.RecordBatch.from_arrays([*columns, spans], ["leader", "part", "passage", "first", "spans"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for table in groups(batches, ["leader"]):
+        for table in groups(batches, ["leader", "part"]):
             held.append(table)
             size += pa.compute.sum(table["length"]).as_py()
             if size >= shard_words:
@@ -219,34 +225,33 @@ def remove_repeated_passages(
     """
     documents = documents.select("doc_id", "text")
     known = documents.where(F.col("doc_id").isNotNull())
+    anchors = known.mapInArrow(_anchor_rows(window), "anchor long, doc_id long, at int")
     recurring = stored(
-        known.mapInArrow(_anchor_rows(window, every=False), "anchor long, doc_id long")
-        .groupBy("anchor")
-        .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("_last"))
+        anchors.groupBy("anchor")
+        .agg(F.min("doc_id").alias("leader"), F.min_by("at", "doc_id").alias("_at"), F.max("doc_id").alias("_last"))
         .where("leader < _last")
-        .select("anchor", "leader"),
+        .select("anchor", "leader", F.floor(F.col("_at") / PART_WORDS).cast("int").alias("part")),
         "recurring-anchors",
     )
     found = stored(
-        known.mapInArrow(_anchor_rows(window, every=True), "anchor long, doc_id long, at int")
-        .join(recurring, "anchor")
+        anchors.join(recurring, "anchor")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("at", "leader")).alias("_found"))
-        .select("doc_id", F.col("_found.at").alias("at"), F.col("_found.leader").alias("leader")),
+        .agg(F.collect_set(F.struct("at", "leader", "part")).alias("_found"))
+        .select("doc_id", *[F.col(f"_found.{c}").alias(c) for c in ("at", "leader", "part")]),
         "anchored-documents",
     )
     passages = stored(
         known.join(found, "doc_id").mapInArrow(
-            _passages(window), "leader long, passage binary, words binary, doc_id long, at int, length int"
+            _passages(window), "leader long, part int, passage binary, words binary, doc_id long, at int, length int"
         ),
         "passages",
     )
     confirmed = stored(
-        passages.groupBy("leader", "passage")
+        passages.groupBy("leader", "part", "passage")
         .agg(F.min("doc_id").alias("first"), F.first("words").alias("words"), F.first("length").alias("length"))
-        .repartition("leader")
-        .sortWithinPartitions("leader")
-        .mapInArrow(_confirm(window, shard_words), "leader long, passage binary, first long, spans array<array<int>>"),
+        .repartition("leader", "part")
+        .sortWithinPartitions("leader", "part")
+        .mapInArrow(_confirm(window, shard_words), "leader long, part int, passage binary, first long, spans array<array<int>>"),
         "confirmed-passages",
     )
     # The first document of a passage loses the located windows, any later one all of it.
@@ -257,7 +262,7 @@ def remove_repeated_passages(
     )
     removed = (
         passages.drop("words")
-        .join(confirmed, ["leader", "passage"])
+        .join(confirmed, ["leader", "part", "passage"])
         .select("doc_id", shifted.alias("spans"))
         .where(F.size("spans") > 0)
         .groupBy("doc_id")
