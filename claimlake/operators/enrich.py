@@ -31,26 +31,25 @@ def lookup_enrich(
     resolver: Resolver,
     out_col: str,
     out_type: T.DataType = T.StringType(),
+    batch_size: int = 1,
 ) -> DataFrame:
     """Add ``out_col``: ``resolver`` applied to each distinct non-NULL ``key`` once.
 
-    ``resolver`` takes a list of keys and returns one value per key; a whole batch that
-    raises is retried key by key, so one bad key fails alone.
+    ``resolver`` takes a list of up to ``batch_size`` keys and returns one value per key.  It
+    is never asked for a key again: where it raises, the keys it was given stay NULL.
     """
     def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            keys = pdf["_key"].tolist()
-            try:
-                values = list(resolver(keys))
-                if len(values) != len(keys):
-                    raise ValueError("resolver returned a different number of values")
-            except Exception:
-                values = []
-                for k in keys:
-                    try:
-                        values.append(resolver([k])[0])
-                    except Exception:
-                        values.append(None)
+            keys, values = pdf["_key"].tolist(), []
+            for start in range(0, len(keys), batch_size):
+                asked = keys[start : start + batch_size]
+                try:
+                    given = list(resolver(asked))
+                    if len(given) != len(asked):
+                        raise ValueError("resolver returned a different number of values")
+                except Exception:
+                    given = [None] * len(asked)
+                values.extend(given)
             yield pd.DataFrame({"_key": keys, "_value": values})
 
     schema = T.StructType([T.StructField("_key", df.schema[key].dataType), T.StructField("_value", out_type)])
@@ -68,4 +67,4 @@ def digest_resolver(keys: list[str]) -> list[str]:
 def lookup_claim_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed claims enriched with their surrogate key, resolved once per distinct id."""
     claims = feeds.claim_feed(spark, source_dir)
-    return lookup_enrich(claims, "CLAIM_ID", digest_resolver, "NSE_ID")
+    return lookup_enrich(claims, "CLAIM_ID", digest_resolver, "NSE_ID", batch_size=10_000)

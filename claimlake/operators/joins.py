@@ -43,40 +43,6 @@ def _probe(cols: list[str]) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
-def _bytes_setting(value: str) -> int:
-    v = value.strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if v and v[-1] in units:
-        return int(float(v[:-1]) * units[v[-1]])
-    return int(v)
-
-
-def small_input(df: DataFrame, max_files: int = 1000) -> bool:
-    """True when ``df`` reads files totalling less than the size at which adaptive
-    execution itself starts treating a partition as skewed.
-
-    Below that size even the whole input in one task is no bottleneck, so looking for hot
-    keys would cost more than it saves.  Inputs of unknown size (no files, for instance a
-    checkpoint) or with many files count as large.
-    """
-    spark = df.sparkSession
-    files = df.inputFiles()
-    if not files or len(files) > max_files:
-        return False
-    limit = _bytes_setting(
-        spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
-    )
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        if total >= limit:
-            return False
-    return True
-
-
 def frequent_keys(df: DataFrame, cols: list[str], hot_fraction: float = 0.01) -> list[int]:
     """Hashes of key tuples that may hold at least ``hot_fraction`` of the rows.
 
@@ -100,7 +66,7 @@ def skew_join(
     hot: list[int] | None = None,
     null_safe: bool = False,
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
-    detect: bool | None = None,
+    detect: bool = True,
 ) -> DataFrame:
     """Equi-join ``left`` to ``right`` (``inner`` or ``left``), salting frequent left keys.
 
@@ -108,8 +74,7 @@ def skew_join(
     should give the sides distinct column names (or aliases).  With ``null_safe`` NULL
     keys match each other (``<=>``); otherwise they match nothing.  ``extra`` adds a
     non-equi condition (for instance a validity range) built from the two sides.
-    ``detect`` forces (True) or skips (False) the frequent-key pass; by default it runs
-    unless the left input is small.
+    The frequent-key pass reads the key columns alone; ``detect=False`` skips it.
     """
     right_on = list(right_on or left_on)
     left_on = list(left_on)
@@ -117,8 +82,7 @@ def skew_join(
         raise ValueError(f"unsupported join type {how!r}")
     buckets = buckets or default_buckets(left)
     if hot is None:
-        run = (not small_input(left)) if detect is None else detect
-        hot = frequent_keys(left, left_on, hot_fraction) if run else []
+        hot = frequent_keys(left, left_on, hot_fraction) if detect else []
 
     def eq(lc: Column, rc: Column) -> Column:
         return lc.eqNullSafe(rc) if null_safe else lc == rc

@@ -90,8 +90,8 @@ def raise_for_report(report: dict) -> None:
     name = report.get("TABLE_NAME") or "table"
     if report["ROWS"] != report["DISTINCT_KEYS"]:
         raise KeyCheckError(
-            f"Composite key {report['KEYS']} of {name} is not unique: "
-            f"{report['ROWS']} rows, {report['DISTINCT_KEYS']} unique keys"
+            f"{name}: {report['REPEATED_KEYS']} values of {', '.join(report['KEYS'])} repeat "
+            f"({report['ROWS']} rows, {report['DISTINCT_KEYS']} distinct keys)"
         )
     raise KeyCheckError(
         f"Required columns of {name} hold NULL in {report['NULL_REQUIRED']} rows"

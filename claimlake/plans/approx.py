@@ -97,7 +97,6 @@ def stratified_sample(
     per_stratum: int,
     seed: int,
     token_cols: list[str],
-    max_rounds: int = 8,
 ) -> DataFrame:
     """Exactly ``min(per_stratum, n)`` rows per stratum, uniform without replacement.
 
@@ -106,7 +105,7 @@ def stratified_sample(
     stratum.  Rather than ranking whole strata, a per-stratum cut-off on the key is chosen
     from the stratum sizes so that a little more than ``per_stratum`` rows fall below it;
     only those candidates are ranked.  A stratum that falls short gets a wider cut-off on
-    the next round, and the whole stratum in the last one, so the size is always exact.
+    the next round, in the end the whole stratum, so the size is always exact.
     """
     u = (F.xxhash64(F.lit(seed), *[F.col(c) for c in token_cols]).cast("double") + 2.0**63) / 2.0**64
     keyed = rows.withColumn("_u", u)
@@ -117,7 +116,7 @@ def stratified_sample(
     k = per_stratum
     margin = 10 * math.sqrt(k) + 10
     cut = {key: min(1.0, (k + margin) / n) if n else 1.0 for key, n in sizes.items()}
-    for round_no in range(max_rounds + 1):
+    while True:
         cut_rows = [(*key, float(c)) for key, c in cut.items()]
         cuts = rows.sparkSession.createDataFrame(
             cut_rows, [*[f"_s{i}" for i in range(len(strata))], "_cut"]
@@ -139,17 +138,19 @@ def stratified_sample(
         if not short:
             break
         for key in short:
-            # Widen four-fold; the last round takes every row of a stratum still short.
-            cut[key] = 1.0 if round_no >= max_rounds - 1 else min(1.0, cut[key] * 4)
+            cut[key] = min(1.0, cut[key] * 4)
     w = Window.partitionBy(*strata).orderBy("_u", *token_cols)
     ranked = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     return ranked.select(*rows.columns)
 
 
 def claim_feed_typed_with_token(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed claims with ``_ROW_TOKEN``: a per-row id fixed by the scan of the landed files,
-    which tells repeated rows apart and is stable across re-runs over the same files."""
-    raw = feeds.claim_feed(spark, source_dir).withColumn("_ROW_TOKEN", F.monotonically_increasing_id())
+    """Typed claims with ``_ROW_TOKEN``: a hash of the row and, for equal rows, their number.
+
+    However the files are read, the same rows have the same tokens."""
+    raw = feeds.claim_feed(spark, source_dir)
+    equal_rows = Window.partitionBy(*raw.columns).orderBy(F.lit(1))
+    raw = raw.withColumn("_ROW_TOKEN", F.xxhash64(*raw.columns, F.row_number().over(equal_rows)))
     return typed_claims(raw, keep=["_ROW_TOKEN"])
 
 

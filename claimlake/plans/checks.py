@@ -255,7 +255,7 @@ def claim_id_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     rest = strip_id_prefix("CLAIM_ID")
     shaped = ids.select(
         F.when(F.col("CLAIM_ID").isNotNull(), prefix).alias("PREFIX"),
-        F.when(F.col("CLAIM_ID").isNotNull(), rest.rlike(r"^[0-9]+$")).alias("NUMERIC"),
+        F.when(F.col("CLAIM_ID").isNotNull(), rest.rlike(r"^[0-9]+\z")).alias("NUMERIC"),
         "CLAIM_ID",
     )
     return shaped.groupBy("PREFIX", "NUMERIC").agg(
@@ -275,7 +275,7 @@ def claim_number_overflow(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.length(significant) == 10) & (significant > F.lit(str(INT_MAX)))
     )
     return ids.select("CLAIM_ID", number.alias("CLAIM_NUMBER")).where(
-        F.col("CLAIM_NUMBER").rlike(r"^[0-9]+$") & too_big
+        F.col("CLAIM_NUMBER").rlike(r"^[0-9]+\z") & too_big
     )
 
 

@@ -20,6 +20,7 @@ the lineage and survives lost executors.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,9 @@ def claim_groups(claims: DataFrame) -> DataFrame:
     return kept.select("CLAIM_ID", "GROUP_ID")
 
 
-def connected_claims(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_claims(edges: DataFrame) -> DataFrame:
     """``CLAIM_ID`` and ``LABEL`` (smallest claim id of its component) for every claim
-    that has an edge."""
+    that has an edge.  Labels only ever decrease, so the rounds end by themselves."""
     spark = edges.sparkSession
     work_root(spark)  # ensures a checkpoint folder exists
     edges = edges.checkpoint(eager=True)
@@ -63,7 +64,7 @@ def connected_claims(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     hot_groups = frequent_keys(edges, ["GROUP_ID"])
     labels = edges.select("CLAIM_ID").distinct().withColumn("LABEL", F.col("CLAIM_ID"))
     labels = labels.checkpoint(eager=True)
-    for round_no in range(max_rounds):
+    for round_no in count():
         # Frequent labels of the previous round (a cheap read of its checkpoint) stand in
         # for this round's: salting changes only the balance of the join, never its result.
         hot_labels = frequent_keys(labels, ["LABEL"])
@@ -92,7 +93,6 @@ def connected_claims(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         log.info("cluster round %d: %d labels changed", round_no, changed)
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def duplicate_clusters(claims: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ TRANSACTIONS_QUARANTINE = "quarantine_TRANSACTIONS"
 def _warn(report: dict) -> None:
     if not report["PASSED"]:
         log.warning(
-            "check failed for %s: %s rows, %s distinct keys, %s rows with NULL required",
-            report.get("TABLE_NAME"), report["ROWS"], report["DISTINCT_KEYS"], report["NULL_REQUIRED"],
+            "check of %s on %s failed: %s rows, %s distinct keys, %s rows with NULL required",
+            report.get("TABLE_NAME"), report.get("KEYS"), report["ROWS"], report["DISTINCT_KEYS"], report["NULL_REQUIRED"],
         )
 
 

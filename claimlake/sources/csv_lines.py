@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from claimlake.operators.joins import skew_join
 
-# A comma followed by an even number of double quotes up to the end of the line lies
-# outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _BOM = "\ufeff"
 
 
@@ -32,13 +29,24 @@ def clean_line(c: Column | str) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Raw field texts of a line, enclosing quotes still on."""
-    return F.split(line, FIELD_SEPARATOR, -1)
+    """Raw field texts of a line, enclosing quotes still on.
+
+    Every second piece between double quotes lies inside them; a quote left open reaches to
+    the end of the line.  Commas elsewhere become line breaks, which a line can't hold.
+    """
+    pieces = F.transform(F.split(line, '"', -1), lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\n")).otherwise(p))
+    return F.split(F.array_join(pieces, '"'), "\n", -1)
+
+
+def without_quotes(field: Column) -> Column:
+    """Field text without the double quotes that enclose it."""
+    enclosed = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
+    return F.when(enclosed, F.substring(field, F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
 def unquote(field: Column) -> Column:
     """Field text without enclosing double quotes; empty becomes NULL."""
-    inner = F.regexp_replace(field, r'^"(.*)"$', "$1")
+    inner = without_quotes(field)
     return F.when(inner != "", inner)
 
 
@@ -77,9 +85,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         "_file",
         "_header_no",
         header.alias("_header"),
-        F.transform(split_fields(header), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1")).alias(
-            "_names"
-        ),
+        F.transform(split_fields(header), without_quotes).alias("_names"),
     )
 
 

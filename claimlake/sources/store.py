@@ -39,7 +39,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class PathStore:
-    """Layer tables as Parquet folders ``<base>/<layer>/<table>.parquet``."""
+    """Layer tables as Parquet folders under ``<base>/<layer>/<table>.parquet``.
+
+    Every write goes to a folder of its own, a new version of the table; Spark marks it when
+    it is complete.  Readers take the last complete version, so a stop during a write leaves
+    the table as it was.  Earlier versions stay until whoever runs the store removes them.
+    """
 
     kind = "path"
 
@@ -50,13 +55,16 @@ class PathStore:
         return os.path.join(self.base, layer, f"{table}.parquet")
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        return spark.read.parquet(self.location(layer, table))
+        versions = complete_folders(spark, self.location(layer, table))
+        if not versions:
+            raise FileNotFoundError(f"no complete version of {self.location(layer, table)}")
+        return spark.read.parquet(versions[-1])
 
     def write(self, df: DataFrame, layer: str, table: str) -> None:
-        df.write.mode("overwrite").parquet(self.location(layer, table))
+        df.write.parquet(next_folder(df.sparkSession, self.location(layer, table)))
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
-        return _path_exists(spark, self.location(layer, table))
+        return bool(complete_folders(spark, self.location(layer, table)))
 
     def sidecar_location(self, layer: str, table: str) -> str:
         return os.path.join(self.base, layer, f"{table}.schema.json")
@@ -116,6 +124,27 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _numbered_folders(spark: SparkSession, path: str) -> list[str]:
+    if not _path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(n for n in names if n[:8].isdigit())
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders written under ``path`` by way of :func:`next_folder`, without those whose
+    write has not ended."""
+    return [f"{path}/{n}" for n in _numbered_folders(spark, path) if _path_exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
+def next_folder(spark: SparkSession, path: str) -> str:
+    """A new folder under ``path`` that sorts after all others there."""
+    last = _numbered_folders(spark, path)[-1:]
+    return f"{path}/{int(last[0][:8]) + 1 if last else 1:08d}-{uuid.uuid4().hex[:12]}"
+
+
 def write_sidecar(spark: SparkSession, schema: T.StructType, location: str) -> None:
     """Publish ``schema`` as JSON text at ``location`` (a folder with one part file)."""
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode(

@@ -168,5 +168,5 @@ def test_sample_size_is_exact_even_when_cutoffs_fall_short(spark):
     df = spark.range(5000).select(
         (F.col("id") % 3).alias("s"), F.col("id").alias("token"), F.lit(1).alias("v")
     )
-    got = approx.stratified_sample(df, ["s"], 200, seed=1, token_cols=["token"], max_rounds=1)
+    got = approx.stratified_sample(df, ["s"], 200, seed=1, token_cols=["token"])
     assert Counter(r.s for r in got.collect()) == {0: 200, 1: 200, 2: 200}

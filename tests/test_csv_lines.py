@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from claimlake.plans.delivery import RAW_CLAIM_COLUMNS, ingest_claim_lines
 from claimlake.sources import csv_lines
 from claimlake.specs import RAW_CLAIM_HEADER_ALIASES, RAW_CONTRACTS
@@ -73,3 +75,12 @@ def test_header_drift(spark):
 def test_header_only_file_gives_no_rows(spark):
     only = spark.createDataFrame([("d.csv", 1, HEADER)], "FILE_NAME string, LINE_NO bigint, LINE string")
     assert ingest_claim_lines(only).count() == 0
+
+
+def test_open_quotes_line_separators_and_very_many_quotes(spark):
+    many = ",".join(['"a,b"'] * 20_000)
+    lines = ['a,"b,c', '"x ,y",z', '"\x85"', '""', 'a"b,c"d,e', many]
+    frame = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in frame.select("i", csv_lines.parse_fields(F.col("line")).alias("f")).collect()}
+    assert [got[i] for i in range(5)] == [["a", '"b,c'], ["x ,y", "z"], ["\x85"], [None], ['a"b,c"d', "e"]]
+    assert got[5] == ["a,b"] * 20_000

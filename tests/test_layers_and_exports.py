@@ -118,7 +118,7 @@ def test_store_modes(tmp_folder):
     assert isinstance(make_store(" Local ", base=tmp_folder), PathStore)
     assert isinstance(make_store("CATALOG", base=tmp_folder), CatalogStore)
     with pytest.raises(ValueError):
-        make_store("databricks")
+        make_store("elsewhere")
 
 
 def test_upsert_law_and_idempotence(spark, data_root, tmp_folder):
