@@ -45,17 +45,16 @@ def telling_phrases(texts: Sequence[str], labels: np.ndarray, most: int = 200, l
     After each choice the documents that have it count half, so that the next one explains
     others.
     """
-    found = [_beginnings(_words(t)) for t in texts]
-    ordinary = Counter(x for f, y in zip(found, labels) if not y for x in f)
-    toxic = [f for f, y in zip(found, labels) if y]
+    toxic = [_beginnings(_words(t)) for t, y in zip(texts, labels) if y]
     others = max(1, len(texts) - len(toxic))
+    times = Counter(x for f in toxic for x in f)
     where = defaultdict(list)
     for i, f in enumerate(toxic):
         for phrase in f:
-            where[phrase].append(i)
-    where = {
-        p: np.array(w) for p, w in where.items() if len(w) >= 3 and len(w) / len(toxic) > 10 * (ordinary[p] + 0.3) / others
-    }
+            if times[phrase] >= 3:
+                where[phrase].append(i)
+    ordinary = Counter(x for t, y in zip(texts, labels) if not y for x in _beginnings(_words(t)) & where.keys())
+    where = {p: np.array(w) for p, w in where.items() if len(w) / len(toxic) > 10 * (ordinary[p] + 0.3) / others}
     # Phrases in the same documents hardly differ in what they tell; the common ones suffice.
     where = dict(sorted(where.items(), key=lambda x: (-len(x[1]), x[0]))[:3000])
     weight, chosen = np.ones(len(toxic)), []
