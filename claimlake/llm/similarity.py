@@ -4,7 +4,7 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a p
 The join is exact, apart from equal 64-bit hashes of different shingles:
 
 1. Documents with equal sets are one class from the start.
-2. Sets of linked documents differ in few shingles.  A set is dealt into one part more than
+2. Sets of linked documents differ in few shingles.  A set is dealt into more parts than
    that number by its shingles' hashes, so linked sets agree in a whole part.  Sets that
    agree in a part meet at the smallest of them, so a group's size never squares.
 3. Every set has a sketch: how many of its shingles fall into each of some buckets.  Two
@@ -26,7 +26,7 @@ from math import log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.llm.components import components
@@ -65,25 +65,30 @@ def _size_classes(percent: int, most: int) -> np.ndarray:
     return np.array(lows)
 
 
+def _most_differing(size: int, percent: int) -> int:
+    """How many shingles at most are in only one of two linked sets, one of which has ``size``."""
+    return (size + size * 100 // percent) * (100 - percent) // (100 + percent)
+
+
 def _signatures(shingles: np.ndarray, percent: int, lows: np.ndarray) -> np.ndarray:
     """One value for each part of the set, under its size class's dealing and the one below."""
     own = int(np.searchsorted(lows, len(shingles), side="right")) - 1
+    own_differing = _most_differing(len(shingles), percent)
     out = []
     for size_class in {own, max(0, own - 1)}:
-        largest = int(lows[size_class + 1]) - 1
-        # Linked sets of sizes n and m differ in at most this many shingles.
-        differing = (largest + largest * 100 // percent) * (100 - percent) // (100 + percent)
+        differing = _most_differing(int(lows[size_class + 1]) - 1, percent)
         if not differing:
             continue  # such sets link only when they are equal
-        parts = differing + 1 + (differing >= 4)
+        # The parts to spare make up for those that get no shingle.
+        parts = differing + 2 + differing // 10
         part = (mix(shingles + np.uint64(size_class)) >> np.uint64(32)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         there, begins = np.unique(part[order], return_index=True)
         sums = np.add.reduceat(mix(shingles[order]), begins)
         label = np.uint64(size_class << 32)
         out.append(mix(sums + mix(there + label)))
-        if parts - len(there) >= parts - differing:
-            # The parts that linked sets agree in may all be empty ones.
+        if len(there) <= own_differing:
+            # Every part with shingles may differ, so that linked sets agree in empty ones only.
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), there)
             out.append(mix(_EMPTY_PART + mix(empty + label)))
     return np.concatenate(out) if out else shingles[:0]
@@ -118,13 +123,16 @@ def _profiles(size: int):
 def _signature_rows(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lows = _size_classes(percent, 1 << 40)
+        seen = set()  # copies within a task send their signatures once
         for batch in batches:
             for words in words_of(batch.column(0), lower=True):
                 found, owners = [], []
                 for shingles in _sets(words, size):
-                    if len(shingles):
+                    owner = _fingerprint(shingles)[0]
+                    if len(shingles) and owner not in seen:
+                        seen.add(owner)
                         found.append(_signatures(shingles, percent, lows))
-                        owners.append(np.full(len(found[-1]), _fingerprint(shingles)[0]))
+                        owners.append(np.full(len(found[-1]), owner))
                 if found:
                     columns = [np.concatenate(found).view(np.int64), np.concatenate(owners)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "high"])
@@ -252,18 +260,14 @@ def link_similar(
         .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "equal-sets",
     )
-    # A class's signatures count once, however many documents it has.
     signatures = documents.where("doc_id is not null").select("text").mapInArrow(
         _signature_rows(shingle, percent), "signature long, high long"
     )
-    shared = stored(
-        signatures.groupBy("signature")
-        .agg(F.min("high").alias("leader"), F.max("high").alias("_last"))
-        .where("leader <> _last")
-        .select("signature", "leader"),
-        "shared-signatures",
+    alike = Window.partitionBy("signature").orderBy("high")
+    followers = signatures.withColumn("leader", F.first("high").over(alike)).where("leader <> high")
+    met = stored(
+        followers.select("leader", F.explode(F.array("leader", "high")).alias("high")).distinct(), "meetings"
     )
-    met = stored(signatures.join(shared, "signature").select("leader", "high").distinct(), "meetings")
     members = met.join(classes, "high").select("leader", F.col("first").alias("doc_id"), "n_shingles", "sketch")
     blocks = members.groupBy("leader").agg(
         F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks")

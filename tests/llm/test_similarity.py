@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from claimlake.llm.similarity import link_similar
+import numpy as np
+from claimlake.llm.similarity import _signatures, _size_classes, link_similar
 
 SCHEMA = "doc_id long, text string, leader string"
 
@@ -67,3 +68,18 @@ def test_odd_tables(spark):
     rows = [(None, "a b c", None), (4, "a b c", None), (4, "a b c", None), (2, "A b C", None), (9, None, None)]
     got = link_similar(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((str(r.doc_id), r.component_id) for r in got) == [("2", 2), ("4", 2), ("4", 2), ("9", 9), ("None", None)]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_of_every_size_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    lows = _size_classes(percent, 1 << 40)
+    for size in range(2, 400):
+        shingles = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        other_size = size * 100 // percent
+        added = rng.integers(0, 1 << 63, other_size - size, dtype=np.uint64)
+        swapped = size * (100 - percent) // (100 + percent)
+        changed = np.r_[shingles[swapped:], rng.integers(0, 1 << 63, swapped, dtype=np.uint64)]
+        own = _signatures(np.sort(shingles), percent, lows)
+        for other, differs in ((np.r_[shingles, added], len(added)), (changed, swapped)):
+            assert not differs or len(np.intersect1d(own, _signatures(np.sort(other), percent, lows)))
