@@ -135,6 +135,21 @@ def test_file_stream_lands_each_file_once_across_restarts(spark, data_root, tmp_
     assert landed.select("FILE_NAME", "LINE_NO").distinct().count() == landed.count()
 
 
+def test_file_stream_lands_files_that_are_spread_over_batches(spark, data_root, tmp_folder):
+    from claimlake.plans.delivery import ingest_claim_lines
+
+    lines = feeds.claim_lines(spark, os.path.join(data_root, "sf0.001"))
+    landing, table, ckpt = f"{tmp_folder}/landing", f"{tmp_folder}/table", f"{tmp_folder}/ckpt"
+    # The ends of all files arrive before their headers, and the middles after them.
+    for part in ("LINE_NO > 50", "LINE_NO <= 20", "LINE_NO BETWEEN 21 AND 50"):
+        lines.where(part).coalesce(1).write.mode("append").parquet(landing)
+        streams.land_claim_files(spark, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    landed = streams.landed_claim_rows(spark, table)
+    expected = ingest_claim_lines(lines).select(landed.columns)
+    assert landed.count() == expected.count()
+    assert landed.exceptAll(expected).isEmpty()
+
+
 def test_watermark_drops_rows_arriving_after_their_day_closed(spark, tmp_folder):
     import datetime as dt
 
