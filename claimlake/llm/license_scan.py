@@ -5,52 +5,32 @@ document's.  Words that occur once in both are anchors; the longest increasing r
 anchors keeps their order, and the gaps between them are aligned the same way.  Only places
 with enough of a license's words within its length are aligned, which loses nothing: a
 sufficient alignment can't lie elsewhere.
+
+Licenses differ in few words, such as a version or "NC".  These must stand in the place as
+they do in the license, and of licenses found at one place the one with most words counts.
 """
 
 from __future__ import annotations
 
 import string
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from claimlake.llm.license_texts import LICENSES, NAMES, TELLING
 from claimlake.llm.words import hash_spans, words_of
 
 #: Share of a license's words that must align, in order, within ``SPREAD`` times its length.
 COVERAGE = 0.8
 SPREAD = 1.25
 
-#: Notices and texts of common licenses, in their authors' words.
-LICENSES: dict[str, str] = {
-    "MIT notice": "Released under the MIT License.",
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0 notice": "Licensed under CC BY 4.0.",
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so, subject to the following conditions: The above copyright notice
-        and this permission notice shall be included in all copies or substantial portions of the
-        Software.""",
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
-        file except in compliance with the License. You may obtain a copy of the License at
-        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
-        writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
-        WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
-        specific language governing permissions and limitations under the License.""",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation, either version 3
-        of the License, or (at your option) any later version. This program is distributed in the hope
-        that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
-        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
-        details.""",
-}
+#: Words that may stand between "under" and a license's name, as in "under the terms of the".
+ROOM = 12
 
 _PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
@@ -109,30 +89,79 @@ def _plain_hashes(words) -> np.ndarray:
     return hash_spans(words.data, starts, ends)
 
 
-def _find(text: np.ndarray, license: np.ndarray, known: np.ndarray, coverage: float) -> Iterator[tuple[float, int, int]]:
-    """Coverage, first word and length in words of each place with the license."""
-    span = max(1, int(len(license) * SPREAD))
-    needed = int(np.ceil(coverage * len(license)))
-    if np.count_nonzero(known) < needed:
+@dataclass
+class _Template:
+    name: str
+    words: list[int]
+    telling: list[list[int]]  # words that must stand in the place in a row
+    needed: int
+    span: int
+    is_name: bool
+    has: np.ndarray  # for each word of the vocabulary, whether it is in the license; False for others
+
+
+def _hashes_of(text: str) -> list[int]:
+    return [h for w in words_of(pa.array([text]), lower=True) for h in _plain_hashes(w).tolist()]
+
+
+def _templates(licenses: Mapping[str, str] | None, coverage: float) -> tuple[np.ndarray, list[_Template]]:
+    """The words of all licenses, sorted, and the licenses."""
+    found = []
+    for name, text in (licenses or LICENSES).items():
+        words = _hashes_of(text)
+        telling = [_hashes_of(t) for t in TELLING.get(name, ())] if not licenses else []
+        is_name = not licenses and name.endswith(" notice")
+        found.append((name, words, telling, int(np.ceil(coverage * len(words))), max(1, int(len(words) * SPREAD)), is_name))
+    for name, spellings in NAMES.items() if not licenses else ():
+        for spelling in spellings:
+            telling = _hashes_of(spelling)
+            for words in (_hashes_of("under") + telling, _hashes_of("SPDX-License-Identifier:") + telling):
+                found.append((f"{name} notice", words, [telling], len(words), len(words) + ROOM, True))
+    vocabulary = np.unique(np.array([w for f in found for w in f[1]], np.uint64))
+    return vocabulary, [_Template(*f, np.r_[np.isin(vocabulary, np.array(f[1], np.uint64)), False]) for f in found]
+
+
+def _in_a_row(text: list[int], phrase: list[int]) -> int | None:
+    """Where ``phrase`` last stands in ``text``."""
+    return next((i for i in range(len(text) - len(phrase), -1, -1) if text[i : i + len(phrase)] == phrase), None)
+
+
+def _find(text: np.ndarray, license: _Template, known: np.ndarray) -> Iterator[tuple[int, float, int, int, int, int]]:
+    """Words aligned, coverage, first word and length of each place with the license, and
+    from which word to which it takes the place of others."""
+    if np.count_nonzero(known) < license.needed:
         return
     total = np.r_[0, np.cumsum(known)]
-    ends = np.minimum(np.arange(len(text)) + span, len(text))
+    ends = np.minimum(np.arange(len(text)) + license.span, len(text))
     within = np.where(known, total[ends] - total[:-1], 0)  # words of the license from here on
-    template = license.tolist()
     at = 0
-    candidates = np.flatnonzero(within >= needed)
+    candidates = np.flatnonzero(within >= license.needed)
     while True:
         candidates = candidates[np.searchsorted(candidates, at) :]
         if not len(candidates):
             return
         first = int(candidates[0])
-        pairs = patience_align(text[first : first + span].tolist(), template)
-        if len(pairs) >= needed:
-            begin, end = first + pairs[0][0], first + pairs[-1][0] + 1
-            yield len(pairs) / len(license), begin, end - begin
-            at = end
-        else:
-            at = first + 1
+        pairs = patience_align(text[first : first + license.span].tolist(), license.words)
+        at = first + 1
+        if len(pairs) < license.needed:
+            continue
+        begin, end = first + pairs[0][0], first + pairs[-1][0] + 1
+        place = text[begin:end].tolist()
+        told = [_in_a_row(place, t) for t in license.telling]
+        if None in told:
+            continue
+        own = (begin + told[0], begin + told[0] + len(license.telling[0])) if license.is_name and told else (begin, end)
+        yield len(pairs), len(pairs) / len(license.words), begin, end - begin, *own
+        at = end
+
+
+def _best(found: list[tuple]) -> list[tuple]:
+    """Of the places that overlap, those with most words aligned, in the order of the text."""
+    kept: list[tuple] = []
+    for place in sorted(found, key=lambda f: (-f[1], -f[2])):
+        if all(place[6] <= k[5] or k[6] <= place[5] for k in kept):
+            kept.append(place)
+    return sorted(kept, key=lambda f: f[5])
 
 
 def scan_licenses(
@@ -143,17 +172,16 @@ def scan_licenses(
 
     ``documents`` needs a long ``doc_id`` and a string ``text``; other columns are ignored.
     Words are compared with A-Z lower-cased and without punctuation around them.  Every
-    occurrence is listed.  NULL and empty texts have no license, repeated rows are listed
-    again, and an empty table gives an empty result.
+    occurrence is listed, once: a license that holds the words of another, as the BSD
+    licenses do, is listed alone.  NULL and empty texts have no license, repeated rows are
+    listed again, and an empty table gives an empty result.
     """
-    names = list(licenses or LICENSES)
-    templates = []
-    for text in (licenses or LICENSES).values():
-        parts = [_plain_hashes(w) for w in words_of(pa.array([text]), lower=True)]
-        templates.append(np.concatenate(parts))
-    vocabulary = np.unique(np.concatenate(templates))
-    # For each license: which words of the vocabulary it has; the last entry is for other words.
-    has = [np.r_[np.isin(vocabulary, t), False] for t in templates]
+    vocabulary, templates = _templates(licenses, coverage)
+    # Most documents lack the words that tell licenses apart and are looked through for the others only.
+    number = {int(w): i for i, w in enumerate(vocabulary)}
+    needs = [frozenset(number[w] for phrase in t.telling for w in phrase) for t in templates]
+    begins = np.zeros(len(vocabulary) + 1, bool)
+    begins[[number[t.telling[0][0]] for t in templates if t.telling]] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,13 +191,22 @@ def scan_licenses(
                 place = np.searchsorted(vocabulary, hashes)
                 place[place == len(vocabulary)] = 0
                 place[vocabulary[place] != hashes] = len(vocabulary)
-                for name, template, own in zip(names, templates, has):
-                    known = own[place]
-                    counts = np.r_[0, np.cumsum(known)][words.offsets]
-                    for i in np.flatnonzero(np.diff(counts) >= coverage * len(template)):
-                        lo, hi = words.offsets[i], words.offsets[i + 1]
-                        doc_id = batch.column(0)[words.first + i].as_py()
-                        rows.extend((doc_id, name, *f) for f in _find(hashes[lo:hi], template, known[lo:hi], coverage))
+                possible = []
+                for t, need in zip(templates, needs):
+                    if not need:
+                        counts = np.r_[0, np.cumsum(t.has[place])][words.offsets]
+                        possible.extend((i, t) for i in np.flatnonzero(np.diff(counts) >= t.needed).tolist())
+                marked = np.searchsorted(words.offsets, np.flatnonzero(begins[place]), side="right") - 1
+                for i in np.unique(marked).tolist():
+                    own = set(np.unique(place[words.offsets[i] : words.offsets[i + 1]]).tolist())
+                    possible.extend((i, t) for t, need in zip(templates, needs) if need and need <= own)
+                found: dict[int, list[tuple]] = defaultdict(list)
+                for i, t in possible:
+                    lo, hi = words.offsets[i], words.offsets[i + 1]
+                    found[i].extend((t.name, *f) for f in _find(hashes[lo:hi], t, t.has[place[lo:hi]]))
+                for i, places in sorted(found.items()):
+                    doc_id = batch.column(0)[words.first + i].as_py()
+                    rows.extend((doc_id, name, share, at, n) for name, _, share, at, n, *_ in _best(places))
             columns = list(zip(*rows)) or [()] * 5
             types = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(

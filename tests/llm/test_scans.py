@@ -9,6 +9,7 @@ import pytest
 
 from claimlake.llm.decontamination import find_benchmark_items
 from claimlake.llm.license_scan import LICENSES, longest_increasing, patience_align, scan_licenses
+from claimlake.llm.license_texts import NAMES
 from claimlake.llm.quality_classifier import score_quality
 from claimlake.llm.toxicity import score_toxicity
 from claimlake.llm.url_filter import judge_urls
@@ -73,12 +74,31 @@ def test_finds_every_license(spark):
     changed = LICENSES["MIT"].replace("charge", "any charge").replace("merge, ", "").upper()
     rows += [(100, changed, ""), (101, FILLER, ""), (102, None, ""), (103, "", ""), (104, (LICENSES["MIT notice"] + " ") * 3, "")]
     got = [(r.doc_id, r.license) for r in scan_licenses(spark.createDataFrame(rows, DOCUMENTS)).collect()]
-    assert {(i, n) for i, n in enumerate(names)} <= set(got)
+    assert [g for g in got if g[0] < 100] == list(enumerate(names))
     assert (100, "MIT") in got and got.count((104, "MIT notice")) == 3
     assert not {101, 102, 103} & {d for d, _ in got}
     assert scan_licenses(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_tells_licenses_and_versions_apart(spark):
+    expected = {f"Released under {spelling}.": [f"{name} notice"] for name, all in NAMES.items() for spelling in all}
+    expected |= {
+        "Released under the BSD License": ["BSD notice"],
+        "Licensed under the terms of the 3-Clause BSD License": ["BSD-3-Clause notice"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0 notice"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License": ["CC-BY-SA-4.0 notice"],
+        "Licensed under the Apache License, Version 2.0 or the MIT License": ["Apache-2.0 notice", "MIT notice"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0 notice"],
+        "Licensed under the Example License, Version 2.0.": [],
+        "She studied at MIT and holds a license to fly.": [],
+    }
+    texts = list(expected)
+    found = {t: [] for t in texts}
+    for r in scan_licenses(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCUMENTS)).collect():
+        found[texts[r.doc_id]].append(r.license)
+    assert found == expected
+
+
 def test_judges_urls(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("block", "com/de/")]
     cases = {
