@@ -14,6 +14,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ BESIDE_WORDS = frozenset(
     "notices notification popup promo promotion recommended related replies search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of elements that hold texts of their own, also long ones and articles.
+_OTHERS_WORDS = frozenset("comment comments disqus recommended related replies".split())
 _PARTS = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>?"
     r"|<(?P<close>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
@@ -57,34 +60,79 @@ _ENDS = {
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
 
 
-def _set_apart(tag: str, attributes: str, inside: set[str]) -> bool:
-    if tag in _HIDDEN or tag in _BESIDE or (tag == "header" and not inside & {"article", "main"}):
-        return True
+def _beside_words(tag: str, attributes: str) -> set[str]:
+    """The words in an element's names that say that it is no part of the article."""
+    said: set[str] = set()
     if tag in ("html", "body", "main"):
-        return False
+        return said
     for found in _NAMES.findall(attributes):
         for name in "".join(found).lower().split():
             words = re.split(r"[-_:]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name))
-            if words[0] not in ("has", "with", "no", "without") and BESIDE_WORDS.intersection(words):
-                return True
-    return False
+            if words[0] not in ("has", "with", "no", "without"):
+                said |= BESIDE_WORDS.intersection(words)
+    return said
+
+
+@dataclass
+class _Named:
+    """An element whose names say that it is no part of the article."""
+
+    around: int  # the nearest such element around it, 0 for none
+    words: set[str]
+    own: int = 0  # characters in it and in no such element within it
+    size: int = 0  # characters in it
+    holds: set[str] = field(default_factory=set)
+
+
+def _left_out(named: dict[int, _Named]) -> set[int]:
+    """The named elements that are beside the article; the others are around it.
+
+    Layouts are often named for what stands beside the article, as in "right-sidebar".
+    """
+    for element in named.values():
+        element.size = element.own
+    for number in sorted(named, reverse=True):
+        if number:
+            around = named[named[number].around]
+            around.size += named[number].size
+            around.holds |= named[number].holds
+    out: set[int] = set()
+    for number in sorted(named)[1:]:
+        element = named[number]
+        outside, at = 0, number
+        while at:
+            at = named[at].around
+            outside += named[at].own
+        most = 2 * element.size > named[0].size
+        if element.words & _OTHERS_WORDS:
+            wraps = most and ("h1" in element.holds or not outside)
+        else:
+            wraps = most or ("article" in element.holds and element.size >= outside)
+        if element.around in out or not (wraps or "main" in element.holds):
+            out.add(number)
+    return out
 
 
 def blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
     """The text blocks of a page in order: the numbers and the tags of the elements around
     each, and its text; parts set apart from articles are left out."""
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, whether set apart
+    # Tag, number, whether its tag sets it apart, and the nearest element that is named so.
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
+    named = {0: _Named(0, set())}
     found: list = []
-    pieces: list[str] = []
+    pieces: list[tuple[int, str]] = []
     number = 0
 
     def end_block() -> None:
-        text = " ".join(html.unescape("".join(pieces)).split()) if pieces else ""
-        if text:
+        if any(text and not text.isspace() for _, text in pieces):
             around = [e for e in stack if e[0] in BLOCKS]
-            found.append((tuple(e[1] for e in around), "/".join(e[0] for e in stack), text))
+            found.append((tuple(e[1] for e in around), "/".join(e[0] for e in stack), pieces.copy()))
         pieces.clear()
 
+    def read(text: str) -> None:
+        pieces.append((stack[-1][3], text))
+        named[stack[-1][3]].own += len(text.strip())
+
     def close(depth: int) -> None:
         if any(e[0] in BLOCKS for e in stack[depth:]):
             end_block()
@@ -94,7 +142,7 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
     while True:
         part = _PARTS.search(page, at)
         if not stack[-1][2]:
-            pieces.append(page[at : part.start() if part else len(page)])
+            read(page[at : part.start() if part else len(page)])
         if not part:
             break
         at = part.end()
@@ -119,20 +167,31 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
                 if stack[i][0] in ended:
                     close(i)
         if tag in _EMPTY:
-            pieces.append(" ")
+            pieces.append((0, " "))
             continue
         if len(stack) > DEEPEST:
             close(len(stack) - 1)
         number += 1
-        apart = stack[-1][2] or _set_apart(tag, part["attributes"], {e[0] for e in stack})
-        stack.append((tag, number, apart))
+        apart = stack[-1][2] or tag in _HIDDEN or tag in _BESIDE
+        apart = apart or (tag == "header" and not {e[0] for e in stack} & {"article", "main"})
+        name = stack[-1][3]
+        if not apart:
+            words = _beside_words(tag, part["attributes"])
+            if tag in ("article", "main", "h1"):
+                named[name].holds.add(tag)
+            if words:
+                named[number] = _Named(name, words)
+                name = number
+        stack.append((tag, number, apart, name))
         if tag in _RAW:
             end = re.compile(rf"</{tag}\b", re.I).search(page, at)
             if not stack[-1][2]:
-                pieces.append(page[at : end.start() if end else len(page)])
+                read(page[at : end.start() if end else len(page)])
             at = end.start() if end else len(page)
     end_block()
-    return found
+    out = _left_out(named)
+    texts = (" ".join(html.unescape("".join(t for n, t in own if n not in out)).split()) for _, _, own in found)
+    return [(elements, path, text) for (elements, path, _), text in zip(found, texts) if text]
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:

@@ -37,6 +37,15 @@ def test_keeps_the_article_and_nothing_else(count, around):
     assert main_text(page).split("\n") == ["Title", *paragraphs(count)]
 
 
+@pytest.mark.parametrize("wrapper", ["class='container right-sidebar'", "id='search-result'", "class='page comments-open'"])
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_names_of_layouts_do_not_hide_the_article(wrapper, around):
+    body = "<h1>Title</h1>" + "".join(f"<p>{t}</p>" for t in paragraphs(5))
+    beside = f"<div class='sidebar'><p>{LONG}</p></div><div class='comments'><p>{LONG} First!</p></div>"
+    page = f"<body><div {wrapper}>{around.format(body)}{beside}</div></body>"
+    assert main_text(page).split("\n") == ["Title", *paragraphs(5)]
+
+
 def test_blocks_references_and_open_tags():
     page = "<article><h1>One&amp;two</h1><p><b>a\n  b<br>c<p>d &lt;e&gt;&#233; <i>f</i>g</p><ul><li>x<li>y</ul>tail</article>"
     assert main_text(page) == "One&two\na b c\nd <e>é fg\nx\ny\ntail"
