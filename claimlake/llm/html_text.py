@@ -4,8 +4,9 @@ A page is read into blocks of text, each with the path of tags that leads to it.
 text shares few paths that hold much text and punctuation; menus and lists of links have
 many short pieces.  The text and the punctuation per piece are averaged over each path,
 smoothed along the page and multiplied; blocks above the page's threshold are content.  The
-element that holds them is the article, and all of its text is returned, but for parts
-that say what else they are, such as menus, adverts, forms and reader comments.
+element that holds most of them is the article, and all of its text is returned, with the
+elements beside it that hold the others, but for parts that say what else they are, such as
+menus, adverts, forms and reader comments.
 """
 
 from __future__ import annotations
@@ -57,6 +58,7 @@ _ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
+_HEADING = re.compile(r"/h[1-6]\b[^/]*$")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
 
 
@@ -81,7 +83,8 @@ class _Named:
     words: set[str]
     own: int = 0  # characters in it and in no such element within it
     size: int = 0  # characters in it
-    holds: set[str] = field(default_factory=set)
+    marks: set[str] = field(default_factory=set)  # article, main and h1 elements, counted like own
+    holds: set[str] = field(default_factory=set)  # and like size
 
 
 def _left_out(named: dict[int, _Named]) -> set[int]:
@@ -90,7 +93,7 @@ def _left_out(named: dict[int, _Named]) -> set[int]:
     Layouts are often named for what stands beside the article, as in "right-sidebar".
     """
     for element in named.values():
-        element.size = element.own
+        element.size, element.holds = element.own, set(element.marks)
     for number in sorted(named, reverse=True):
         if number:
             around = named[named[number].around]
@@ -99,15 +102,17 @@ def _left_out(named: dict[int, _Named]) -> set[int]:
     out: set[int] = set()
     for number in sorted(named)[1:]:
         element = named[number]
-        outside, at = 0, number
+        outside, marked, at = 0, False, number
         while at:
             at = named[at].around
             outside += named[at].own
+            marked |= bool(named[at].marks)
         most = 2 * element.size > named[0].size
         if element.words & _OTHERS_WORDS:
             wraps = most and ("h1" in element.holds or not outside)
         else:
-            wraps = most or ("article" in element.holds and element.size >= outside)
+            # An advert may be longer than the article, but has no such marks.
+            wraps = (most and (element.holds or not marked)) or ("article" in element.holds and element.size >= outside)
         if element.around in out or not (wraps or "main" in element.holds):
             out.add(number)
     return out
@@ -178,7 +183,7 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
         if not apart:
             words = _beside_words(tag, part["attributes"])
             if tag in ("article", "main", "h1"):
-                named[name].holds.add(tag)
+                named[name].marks.add(tag)
             if words:
                 named[number] = _Named(name, words)
                 name = number
@@ -200,6 +205,28 @@ def _smooth(values: np.ndarray) -> np.ndarray:
     return np.convolve(values, kernel, "same") / np.convolve(np.ones(len(values)), kernel, "same") if len(values) > 5 else values
 
 
+def _with_sections(found: list, article: tuple[int, ...], content: np.ndarray) -> list[int]:
+    """The blocks of the article and of the elements beside it that hold content, with the
+    headings before them."""
+    kept = {article[-1]}
+    alone = set()
+    for i in content:
+        elements = found[i][0]
+        if not kept.intersection(elements):
+            shared = next((n for n, (a, b) in enumerate(zip(elements, article)) if a != b), len(elements))
+            if shared < len(elements):
+                kept.add(elements[shared])
+            else:
+                alone.add(i)
+    blocks: list[int] = []
+    for i in range(len(found) - 1, -1, -1):
+        elements, path, _ = found[i]
+        leads = blocks and blocks[-1] == i + 1 and _HEADING.search(path)
+        if i in alone or kept.intersection(elements) or leads:
+            blocks.append(i)
+    return blocks[::-1]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks in order and joined by line breaks; empty if none."""
     found = blocks(page or "")
@@ -238,11 +265,12 @@ def main_text(page: str | None) -> str:
         # Headings are often kept beside the element with the text.
         inside = lambda elements, n: elements[n : n + 1] == around[0][n : n + 1]
         while level and all(
-            re.search(r"/h[1-6]\b[^/]*$", path)
+            _HEADING.search(path)
             for elements, path, _ in found
             if inside(elements, level - 1) and not inside(elements, level)
         ):
             level -= 1
+        return "\n".join(found[i][2] for i in _with_sections(found, around[0][: level + 1], content))
     return "\n".join(text for elements, _, text in found if elements[level : level + 1] == around[0][level : level + 1])
 
 

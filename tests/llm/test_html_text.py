@@ -46,6 +46,21 @@ def test_names_of_layouts_do_not_hide_the_article(wrapper, around):
     assert main_text(page).split("\n") == ["Title", *paragraphs(5)]
 
 
+def test_leaves_out_adverts_longer_than_the_article():
+    assert main_text(f"<div class='ad'>{LONG} Buy!</div><div><h1>Title</h1><p>Short.</p></div>") == "Title\nShort."
+
+
+@pytest.mark.parametrize("count", [12, 60])
+def test_keeps_sections_beside_the_longest(count):
+    first, *middle, last = paragraphs(count)
+    body = "".join(f"<p>{t}</p>" for t in middle)
+    page = (
+        f"<body><div class='top'><ul>{MENU}</ul></div><div id='page'><h1>Title</h1><div><p>{first}</p></div>"
+        f"<div>{body}</div><div><h2>End</h2><p>{last}</p></div></div></body>"
+    )
+    assert main_text(page).split("\n") == ["Title", first, *middle, "End", last]
+
+
 def test_blocks_references_and_open_tags():
     page = "<article><h1>One&amp;two</h1><p><b>a\n  b<br>c<p>d &lt;e&gt;&#233; <i>f</i>g</p><ul><li>x<li>y</ul>tail</article>"
     assert main_text(page) == "One&two\na b c\nd <e>é fg\nx\ny\ntail"
