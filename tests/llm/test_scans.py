@@ -49,6 +49,29 @@ def test_finds_benchmark_items_also_with_other_slots(spark):
     assert find_benchmark_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_finds_every_copy_of_benchmark_items(spark):
+    long = " ".join(f"{w}{i}" for i in range(12) for w in ("alpha", "beta", "gamma", "delta", "omega"))
+    items = {
+        "short": "What is the capital of France?",
+        "numbers": "2 3 5 7 11 13 17 19 23 29 31",
+        "titles": "Which Famous Painter From Spain Made The Picture Called Guernica In Paris?",
+        "long": long,
+        "lines": "Read the text about the old town\nMaria walked to the river and sat there for hours",
+    }
+    texts = {
+        "short": f"Exercise 3\n{items['short']}\n{FILLER}",
+        "numbers": f"{FILLER}\nContinue {items['numbers']} and so on",
+        "titles": f"{FILLER} See {items['titles']}",
+        "long": f"{FILLER} {' '.join(long.split()[:28])} {FILLER}",
+        "lines": f"{FILLER} {items['lines'].replace('Maria', 'Peter')} {FILLER}",
+    }
+    names = list(items)
+    documents = spark.createDataFrame([(i, texts[n], "") for i, n in enumerate(names)] + [(99, FILLER, "")], DOCUMENTS)
+    benchmark = spark.createDataFrame([(i, items[n]) for i, n in enumerate(names)], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.n_changed_slots) for r in find_benchmark_items(documents, benchmark).collect())
+    assert got == [(i, i, int(n == "lines")) for i, n in enumerate(names)]
+
+
 def test_alignment_keeps_order_and_anchors():
     rng = random.Random(5)
     for _ in range(300):
