@@ -15,9 +15,12 @@ move each text thirteen times, so windows are found in steps:
    however many, are spread over its parts.  Each task confirms the windows that recur among
    its passages, compiles them into an Aho-Corasick automaton over words and streams its
    passages through it, which locates every occurrence of every confirmed window.
+   A phrase that many documents have in different surroundings leads to more passages than
+   a task can hold.  The windows of such a part are dealt out one by one, by their hashes.
 4. The located words go back to their documents, which are cut.
 
-Only hashes decide what is looked at; the automaton compares the words themselves.
+Hashes decide what is looked at, and the automaton compares the words themselves; windows
+dealt out one by one are equal when 128 bits of their hashes are.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ from claimlake.llm.words import Words, mix, window_hashes, words_of
 
 WINDOW = 13
 _ANCHOR = 4
-#: Words of passages that one automaton is compiled for, unless one leader has more.
+#: Words of passages that one automaton is compiled for; parts with more are dealt out by window.
 SHARD_WORDS = 200_000
 #: Words of a leader in one part.
 PART_WORDS = 32
@@ -180,6 +183,57 @@ def _confirm(window: int, shard_words: int):
     return run
 
 
+def _window_rows(window: int):
+    """Every window of the passages, by two hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column(4)):
+                hashes = words.hashes()
+                starts = np.arange(max(0, len(hashes) - window + 1))
+                starts = starts[starts + window <= words.document_ends()[: len(starts)]]
+                passage = np.searchsorted(words.offsets, starts, side="right") - 1
+                at = (starts - words.offsets[passage]).astype(np.int32)
+                both = [window_hashes(h, window)[starts].view(np.int64) for h in (hashes, mix(~hashes))]
+                own = [batch.column(i).take(pa.array(words.first + passage)) for i in range(4)]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, both), *own, pa.array(at)], ["high", "low", "leader", "part", "passage", "first", "at"]
+                )
+
+    return run
+
+
+def crowded_parts(passages: DataFrame, shard_words: int) -> DataFrame:
+    """``leader`` and ``part`` of those with more than ``shard_words`` words of passages."""
+    return passages.groupBy("leader", "part").agg(F.sum("length").alias("_size")).where(F.col("_size") > shard_words).drop("_size")
+
+
+def _confirm_by_window(passages: DataFrame, window: int) -> DataFrame:
+    """What ``_confirm`` finds, with no more than single windows brought together."""
+    keys = ["leader", "part", "passage"]
+    windows = passages.select(*keys, "first", "words").mapInArrow(
+        _window_rows(window), "high long, low long, leader long, part int, passage binary, first long, at int"
+    )
+    repeated = (
+        windows.groupBy("high", "low")
+        .agg(F.min("first").alias("_first"), F.max("first").alias("_last"))
+        .where("_first < _last")
+        .drop("_last")
+    )
+    at = F.col("_at")
+    starts = F.filter(at, lambda x, i: F.coalesce(F.get(at, i - 1) != x - 1, F.lit(True)))
+    ends = F.filter(at, lambda x, i: F.coalesce(F.get(at, i + 1) != x + 1, F.lit(True)))
+    located = (
+        windows.join(repeated, ["high", "low"])
+        .where("first > _first")
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_list("at")).alias("_at"))
+        .select(*keys, F.zip_with(starts, ends, lambda a, b: F.array(a, b + window)).alias("spans"))
+    )
+    nothing = F.array().cast("array<array<int>>")
+    return passages.select(*keys, "first").join(located, keys, "left").withColumn("spans", F.coalesce("spans", nothing))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = batch.column(2)
@@ -246,12 +300,19 @@ def remove_repeated_passages(
         ),
         "passages",
     )
+    distinct = stored(
+        passages.groupBy("leader", "part", "passage").agg(
+            F.min("doc_id").alias("first"), F.first("words").alias("words"), F.first("length").alias("length")
+        ),
+        "distinct-passages",
+    )
+    crowded = stored(crowded_parts(distinct, shard_words), "crowded-parts")
     confirmed = stored(
-        passages.groupBy("leader", "part", "passage")
-        .agg(F.min("doc_id").alias("first"), F.first("words").alias("words"), F.first("length").alias("length"))
+        distinct.join(crowded, ["leader", "part"], "left_anti")
         .repartition("leader", "part")
         .sortWithinPartitions("leader", "part")
-        .mapInArrow(_confirm(window, shard_words), "leader long, part int, passage binary, first long, spans array<array<int>>"),
+        .mapInArrow(_confirm(window, shard_words), "leader long, part int, passage binary, first long, spans array<array<int>>")
+        .unionByName(_confirm_by_window(distinct.join(crowded, ["leader", "part"], "left_semi"), window)),
         "confirmed-passages",
     )
     # The first document of a passage loses the located windows, any later one all of it.

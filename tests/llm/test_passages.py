@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from claimlake.llm import passages
 from claimlake.llm.passages import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, words int"
@@ -53,7 +54,7 @@ def made_up_documents(seed=3):
     return list(zip(ids, texts))
 
 
-@pytest.mark.parametrize("shard_words", [1, 200_000])
+@pytest.mark.parametrize("shard_words", [1, 300, 200_000])
 def test_equals_brute_force(spark, shard_words):
     rows = made_up_documents()
     frame = spark.createDataFrame([(i, t, 7) for i, t in rows], SCHEMA).repartition(5)
@@ -70,6 +71,26 @@ def test_equals_brute_force(spark, shard_words):
     assert sum(r.n_removed for r in got.values()) > 500
 
 
+def test_no_task_gets_all_surroundings_of_a_common_phrase(spark, monkeypatch):
+    rng = random.Random(4)
+    fresh = lambda n: [f"x{rng.randrange(10**9)}" for _ in range(n)]
+    notice = fresh(14)
+    rows = [(i, " ".join([*fresh(15), "posted", "by", "someone", "on", *(notice if i % 50 == 0 else fresh(15))])) for i in range(400)]
+    kept = {}
+
+    def stored(df, purpose):
+        kept[purpose] = df.localCheckpoint()
+        return kept[purpose]
+
+    monkeypatch.setattr(passages, "stored", stored)
+    frame = spark.createDataFrame([(i, t, 7) for i, t in rows], SCHEMA)
+    got = {r.doc_id: r.kept_text.split() for r in remove_repeated_passages(frame, shard_words=1000).collect()}
+    assert got == brute_force(rows)
+    crowded = kept["crowded-parts"]
+    together = kept["distinct-passages"].join(crowded, ["leader", "part"], "left_anti").groupBy("leader", "part").sum("length")
+    assert crowded.count() and all(r[2] <= 1000 for r in together.collect())
+
+
 def test_odd_tables(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
     text = " ".join(f"w{n}" for n in range(20))
