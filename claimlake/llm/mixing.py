@@ -16,8 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.llm.tables import stored
+
 #: Slices of a source's documents by their keys.
-SLICES = 4096
+SLICES = 1 << 14
 
 
 def word_count(text: Column) -> Column:
@@ -77,14 +79,16 @@ def mix_sources(
     uniform = (luck + 1) / float(1 << 53)
     preference = F.greatest(F.coalesce(F.col(quality).cast("double"), F.lit(1.0)), F.lit(1e-6)) if quality else F.lit(1.0)
     key = -F.log(uniform) / preference
+    # Even steps of the key's logarithm, so that no weight puts all documents into one slice.
+    step = F.floor((F.log(key) + 20) / 40 * slices)
     keyed = documents.select(
         "doc_id",
         "source",
         word_count(F.col("text")).alias("size"),
         key.alias("_key"),
-        # Grows with the key and spreads evenly where all weights are 1.
-        F.floor((1 - F.exp(-key)) * slices).cast("int").alias("_slice"),
+        F.greatest(F.lit(0), F.least(F.lit(slices - 1), step)).cast("int").alias("_slice"),
     )
+    keyed = stored(keyed, "sampling-keys")  # weights may be costly and are needed several times
     by_slice = keyed.groupBy("source", "_slice").agg(F.sum("size").alias("_words"))
     targets = source_targets(
         by_slice.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, total, most

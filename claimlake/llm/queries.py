@@ -89,8 +89,9 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
-    return mix_sources(_table(spark, source_dir, "documents"))
+    """How many words of each document a mix of all sources takes, good text more likely."""
+    labels = _table(spark, source_dir, "labels").where(~held_out())
+    return mix_sources(score_quality(_table(spark, source_dir, "documents"), labels), quality="score")
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

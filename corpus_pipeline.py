@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimlake.llm.decontamination import find_benchmark_items
 from claimlake.llm.mixing import mix_sources
 from claimlake.llm.passages import remove_repeated_passages
+from claimlake.llm.quality_classifier import score_quality
 from claimlake.llm.queries import held_out
 from claimlake.llm.similarity import link_similar
 from claimlake.llm.tables import stored
@@ -51,8 +52,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How much of each document the corpus takes, with each source near its share."""
-    return mix_sources(docs)
+    """How much of each document the corpus takes, with each source near its share and good
+    text more likely."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
+    return mix_sources(score_quality(docs, labels), quality="score")
 
 
 STAGES = [

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+import corpus_pipeline
 from claimlake.llm.mixing import mix_sources, source_targets
+from claimlake.llm.queries import source_mix
 
 SCHEMA = "doc_id long, text string, source string, quality double, target string"
 
@@ -60,5 +62,18 @@ def test_takes_the_targets_and_prefers_quality(spark, slices):
     assert share(1) > share(0) * 1.1
 
 
+def test_mixes_of_tables_prefer_good_text(spark, tmp_folder):
+    text = lambda i: " ".join(f"word{i * k % 97}" + ("" if i % 2 else "###") for k in range(1, 60))
+    documents = [(i, text(i), "abc"[i % 3]) for i in range(600)]
+    spark.createDataFrame(documents, "doc_id long, text string, source string").write.parquet(f"{tmp_folder}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, quality int").write.parquet(f"{tmp_folder}/labels.parquet")
+    stage = corpus_pipeline.mix(spark, spark.read.parquet(f"{tmp_folder}/documents.parquet"), tmp_folder)
+    for result in (source_mix(spark, tmp_folder), stage):
+        taken = [0, 0]
+        for r in result.collect():
+            taken[r.doc_id % 2] += r.taken
+        assert taken[1] > 1.2 * taken[0]  # 1.25 when every good document is drawn before any other
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
