@@ -27,10 +27,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, labels).where(F.col("score") < TOXIC_SCORE).select(docs.columns)
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the ``doc_id``, or a number of its own for each row without one."""
+    number = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << 63) - 1))
+    unnamed = stored(docs.where("doc_id is null").withColumn("_key", number), "documents-without-id")
+    return docs.where("doc_id is not null").withColumn("_key", F.col("doc_id")).unionByName(unnamed)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group whose five-word shingles are 80 % alike."""
-    others = link_similar(docs, shingle=5, percent=80).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    docs = _with_keys(docs)
+    linked = link_similar(docs.select(F.col("_key").alias("doc_id"), "text"), shingle=5, percent=80)
+    others = linked.where("component_id <> doc_id").select(F.col("doc_id").alias("_key"))
+    return docs.join(others, "_key", "left_anti").drop("_key")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +56,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti")
+    docs = _with_keys(docs)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    leaks = find_benchmark_items(docs.select(F.col("_key").alias("doc_id"), "text"), benchmark)
+    return docs.join(leaks.select(F.col("doc_id").alias("_key")), "_key", "left_anti").drop("_key")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
