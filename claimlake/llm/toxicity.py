@@ -30,11 +30,17 @@ def _words(text: str) -> list[bytes]:
     return [w for w in (w.strip(_PUNCTUATION) for w in text.lower().encode().split()) if w]
 
 
+def _matchable(word: bytes) -> bytes:
+    """The word, filled up to the shortest match if it is shorter with the spaces around it."""
+    return word.ljust(_MIN_MATCH - 2, b"\0")
+
+
 def _beginnings(words: list[bytes]) -> set[bytes]:
-    """Whole words, and beginnings of words, which cover inflected and compound forms."""
-    found = set()
+    """Whole words, beginnings of words, which cover inflected and compound forms, and pairs
+    of words, which may say what neither does alone."""
+    found = {b" %b %b " % pair for pair in zip(words, words[1:]) if len(b"".join(pair)) >= _MIN_MATCH - 3}
     for word in set(words):
-        spaced = f" {word.decode(errors='ignore')} "
+        spaced = f" {_matchable(word).decode(errors='ignore')} "
         found.update(spaced[:n].encode() for n in range(6, min(len(spaced), 14) + 1))
     return found
 
@@ -80,14 +86,16 @@ def _learn(texts: Sequence[str], labels: np.ndarray):
     """A function from a text to its features."""
     common = Counter(w for t, y in zip(texts, labels) if not y for w in set(_words(t)))
     language = b" " + b" ".join(sorted(w for w, _ in common.most_common(60))) + b" " + _COMMON
-    special = b"".join(reversed(telling_phrases(texts, labels)))
+    phrases = telling_phrases(texts, labels)
+    special = b"".join(reversed(phrases))
+    short = {p.strip(b" \0") for p in phrases if b"\0" in p}
     models: list = []
 
     def measure(text: str) -> list[float]:
         if not models:  # compressors can't be sent to tasks, what they know can
             models.extend(compressor(c, _LEVEL, _MIN_MATCH) for c in (language, special + language))
         ordinary, toxic = models
-        words = _words(text)
+        words = [_matchable(w) if w in short else w for w in _words(text)]
         gains = np.zeros(max(1, -(-len(words) // WINDOW_WORDS)), np.int64)
         for i in range(0, len(words), WINDOW_WORDS):
             window = b" " + b" ".join(words[i : i + WINDOW_WORDS]) + b"  " + _COMMON

@@ -142,6 +142,22 @@ def test_judges_urls(spark):
     assert got == cases
 
 
+@pytest.mark.parametrize("insult", ["zyx", "qq", "stone lemon"])
+def test_toxicity_by_short_words_and_phrases(spark, insult):
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):
+        text = ["".join(rng.choices(["ba", "de", "fi", "go", "hu", "ka", "le"], k=rng.randint(1, 4))) for _ in range(60)]
+        for at, word in zip((5, 20, 35, 50), ["lemon", "stone"] * 2 if i % 4 else [insult] * 4):
+            text[at] = word
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    documents = spark.createDataFrame([(i, t, "x") for i, t, _ in rows], DOCUMENTS)
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 5], "doc_id long, toxic int")
+    got = {r.doc_id: r.score for r in score_toxicity(documents, labels).collect()}
+    held = [(got[i] >= 0.5) == bool(y) for i, _, y in rows if i % 5 == 0]
+    assert sum(held) / len(held) > 0.95
+
+
 @pytest.mark.parametrize(("score", "label"), [(score_toxicity, "toxic"), (score_quality, "quality")])
 def test_classifiers_tell_held_out_documents(spark, score, label):
     rng = random.Random(2)
