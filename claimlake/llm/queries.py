@@ -13,8 +13,10 @@ from claimlake.llm.mixing import mix_sources
 from claimlake.llm.passages import remove_repeated_passages
 from claimlake.llm.quality_classifier import score_quality
 from claimlake.llm.similarity import link_similar
+from claimlake.llm.tables import stored
 from claimlake.llm.toxicity import score_toxicity
 from claimlake.llm.url_filter import judge_urls
+from claimlake.llm.whitening import fit, identity_error, whiten
 
 URL_RULES = (
     ("allow", "org/"),
@@ -104,3 +106,39 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every license notice or text in the documents."""
     return scan_licenses(_table(spark, source_dir, "documents"))
+
+
+#: Embeddings are whitened as whole numbers: so many steps to one, counted from this offset.
+EMBEDDING_STEPS = 1024
+EMBEDDING_OFFSET = 100_000
+#: Entries beyond this size count as this large.
+EMBEDDING_LIMIT = 1e9
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str, components: int = 8) -> DataFrame:
+    """Each embedding in every one of the ``components`` along which all embeddings vary most.
+
+    Entries are first turned into whole numbers, so ``deviation``, the squared distance from
+    the mean times the squared number of vectors, is exact (NULL beyond a long).  Embeddings
+    that are NULL or hold NULL or non-finite entries are left out.
+    """
+    value = lambda c: F.greatest(F.lit(-EMBEDDING_LIMIT), F.least(F.lit(EMBEDDING_LIMIT), c.cast("double")))
+    unusable = F.exists("embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    whole = F.transform("embedding", lambda c: F.floor(value(c) * EMBEDDING_STEPS) + EMBEDDING_OFFSET)
+    table = _table(spark, source_dir, "embeddings").where(F.col("embedding").isNotNull() & ~unusable)
+    vectors = stored(table.select("vec_id", whole.alias("x")), "embeddings")
+    found = fit(vectors, "x", components)
+    sums = F.array(*(F.lit(int(s)) for s in found.sums)).cast("array<long>")
+    apart = F.zip_with("x", sums, lambda x, s: F.coalesce(x, F.lit(0)) * found.n - s)
+    square = lambda total, d: F.try_add(total, F.try_multiply(d, d))
+    explained = F.array(*(F.lit(float(e / found.total_variance)) for e in found.variances)).cast("array<double>")
+    rows = whiten(vectors.withColumn("deviation", F.aggregate(apart, F.lit(0).cast("long"), square)), "x", found)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(found.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(identity_error(vectors, "x", found)).alias("identity_error"),
+    )
