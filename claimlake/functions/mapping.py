@@ -66,5 +66,9 @@ def load_timestamp(run_ts: _dt.datetime | None = None) -> Column:
 
 
 def format_timestamp(c: Column | str) -> Column:
-    """Timestamp rendered as ``yyyy-MM-dd HH:mm:ss`` text, fractions of a second dropped."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+    """Timestamp as ``yyyy-MM-dd HH:mm:ss`` text in UTC, in whatever time zone the session is.
+
+    Fractions of a second are dropped.
+    """
+    since_epoch = F.make_dt_interval(secs=F.unix_seconds(_col(c)))
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch).cast("string")

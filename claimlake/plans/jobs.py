@@ -19,8 +19,8 @@ from claimlake.operators.joins import skew_join
 from claimlake.operators.quality import check_report, raise_for_report
 from claimlake.plans import layers
 from claimlake.plans.transactions import map_transactions, typed_claims, typed_contracts
-from claimlake.sources import feeds
-from claimlake.sources.store import CatalogStore, PathStore, fresh_folder, write_sidecar
+from claimlake.sources import csv_files, feeds
+from claimlake.sources.store import CatalogStore, PathStore, fresh_folder, work_root, write_sidecar
 from claimlake.specs import (
     CLEAN_CLAIMS_TABLE,
     CLEAN_CONTRACTS_TABLE,
@@ -38,6 +38,7 @@ log = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "quarantine_CLAIM"
 TRANSACTIONS_QUARANTINE = "quarantine_TRANSACTIONS"
+REFRESH_CHECKS = "refresh_checks"
 
 
 def _warn(report: dict) -> None:
@@ -62,7 +63,6 @@ def land_raw_claims(spark: SparkSession, source_dir: str, store=None,
     store = store or PathStore(fresh_folder(spark, "land-claims"))
     outcome = layers.land_raw(spark, feeds.claim_lines(spark, source_dir), RAW_CLAIMS_TABLE,
                               RAW_CLAIM_HEADER_ALIASES, store)
-    _list_rejected(spark, outcome.rejected, store, "rejected_CLAIM")
     _finish(outcome.report, raise_on_failure)
     return store.read(spark, RAW_LAYER, RAW_CLAIMS_TABLE.name)
 
@@ -73,19 +73,10 @@ def land_raw_contracts(spark: SparkSession, source_dir: str, store=None,
     store = store or PathStore(fresh_folder(spark, "land-contracts"))
     outcome = layers.land_raw(spark, feeds.contract_lines(spark, source_dir), RAW_CONTRACTS_TABLE,
                               RAW_CONTRACT_HEADER_ALIASES, store)
-    _list_rejected(spark, outcome.rejected, store, "rejected_CONTRACT")
     _finish(outcome.report, raise_on_failure)
     return store.read(spark, RAW_LAYER, RAW_CONTRACTS_TABLE.name)
 
 
-def _list_rejected(spark: SparkSession, rejected: DataFrame, store, table: str) -> None:
-    """Store the rejected files (name and missing columns) next to the raw table."""
-    store.write(rejected, RAW_LAYER, table)
-    count = store.read(spark, RAW_LAYER, table).count()
-    if count:
-        log.warning("%d delivered files rejected; listed in %s.%s", count, RAW_LAYER, table)
-
-
 def _finish(report: dict, raise_on_failure: bool) -> None:
     _warn(report)
     if raise_on_failure:
@@ -140,7 +131,7 @@ def serving_transactions(spark: SparkSession, source_dir: str, store=None,
     _finish(outcome.report, raise_on_failure)
     if outcome.report["PASSED"]:
         return store.read(spark, SERVING_LAYER, TRANSACTIONS_TABLE.name)
-    return tx
+    return outcome.rows
 
 
 # --- full refresh ---------------------------------------------------------------------------
@@ -247,8 +238,14 @@ def quarantine_refresh(spark: SparkSession, source_dir: str, store=None,
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
     claims = typed_claims(feeds.claim_feed(spark, source_dir))
     contracts = typed_contracts(feeds.contract_feed(spark, source_dir))
-    tx = map_transactions(claims, contracts, run_ts)
-    kept, quarantined = split_transactions(tx)
+    return publish_kept(spark, map_transactions(claims, contracts, run_ts), store)
+
+
+def publish_kept(spark: SparkSession, tx: DataFrame, store) -> DataFrame:
+    """Store the transactions that pass the serving check and, apart, those that don't with
+    their reason; returns the kept rows as stored.  The transactions are built once."""
+    work_root(spark)
+    kept, quarantined = split_transactions(tx.checkpoint(eager=True))
     store.write(quarantined, SERVING_LAYER, TRANSACTIONS_QUARANTINE)
     stored_q = store.read(spark, SERVING_LAYER, TRANSACTIONS_QUARANTINE)
     kept_table = conform_schema(kept, TRANSACTIONS_TABLE.schema)
@@ -259,3 +256,32 @@ def quarantine_refresh(spark: SparkSession, source_dir: str, store=None,
     counts = {"kept": stored.count(), "quarantined": stored_q.count()}
     log.info("quarantine refresh: %(kept)s kept, %(quarantined)s quarantined", counts)
     return stored
+
+
+# --- delivered folders ----------------------------------------------------------------------
+
+
+def refresh_from_folders(spark: SparkSession, claim_folder: str, contract_folder: str, store,
+                         run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Build all layer tables from two folders of delivered CSV files; returns the stored
+    serving table.
+
+    Every file is bound by its own header, and files that lack a column are listed, as in
+    :func:`layers.land_raw`.  A failed key check on a raw or clean table is reported and
+    doesn't stop the run; all four reports are stored as ``refresh_checks``.  Transactions that
+    break the serving key or lack a required column go to quarantine.
+    """
+    store.prepare(spark, layers.LAYERS)
+    run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
+    result = layers.RefreshResult([
+        layers.land_raw(spark, csv_files.read_lines(spark, claim_folder), RAW_CLAIMS_TABLE, RAW_CLAIM_HEADER_ALIASES, store),
+        layers.land_raw(spark, csv_files.read_lines(spark, contract_folder), RAW_CONTRACTS_TABLE, RAW_CONTRACT_HEADER_ALIASES, store),
+        layers.clean_stage(spark, RAW_CLAIMS_TABLE, CLEAN_CLAIMS_TABLE, store),
+        layers.clean_stage(spark, RAW_CONTRACTS_TABLE, CLEAN_CONTRACTS_TABLE, store),
+    ])
+    for stage in result.stages:
+        _warn(stage.report)
+    store.write(result.report(spark), SERVING_LAYER, REFRESH_CHECKS)
+    claims = store.read(spark, CLEAN_LAYER, CLEAN_CLAIMS_TABLE.name)
+    contracts = store.read(spark, CLEAN_LAYER, CLEAN_CONTRACTS_TABLE.name)
+    return publish_kept(spark, map_transactions(claims, contracts, run_ts), store)

@@ -4,7 +4,8 @@ Stage order and rules:
 
 * ``raw_claims`` / ``raw_contracts`` (tables ``raw_CLAIM`` / ``raw_CONTRACT``): delivered
   CSV lines parsed and bound by header name, conformed to the raw schema, written, **then**
-  key-checked on the stored copy.
+  key-checked on the stored copy.  Files that lack a raw column are left out and listed in
+  ``rejected_CLAIM`` / ``rejected_CONTRACT``.
 * ``clean_claims`` / ``clean_contracts`` (``clean_CLAIM`` / ``clean_CONTRACT``): the stored
   raw tables renamed and typed, written, **then** key-checked (typing can merge ``007``
   and ``7`` into one key).
@@ -21,9 +22,9 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import json
+import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +33,7 @@ from claimlake.operators.conform import cast_to_schema, conform_schema, repair_c
 from claimlake.operators.quality import check_report, raise_for_report
 from claimlake.plans.transactions import map_transactions
 from claimlake.sources import csv_lines
-from claimlake.sources.store import write_sidecar
+from claimlake.sources.store import work_root, write_sidecar
 from claimlake.specs import (
     CLEAN_CLAIMS_TABLE,
     CLEAN_CONTRACTS_TABLE,
@@ -47,6 +48,8 @@ from claimlake.specs import (
     TableSpec,
 )
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("TABLE_NAME", T.StringType()),
     T.StructField("ROWS", T.LongType()),
@@ -66,7 +69,7 @@ class RefreshStopped(RuntimeError):
 class StageOutcome:
     table: str
     report: dict
-    rejected: DataFrame | None = None
+    rows: DataFrame | None = None
     reused: bool = False
 
 
@@ -100,12 +103,21 @@ def parse_raw(lines: DataFrame, spec: TableSpec, aliases: dict[str, str]) -> tup
 
 def land_raw(spark: SparkSession, lines: DataFrame, spec: TableSpec, aliases: dict[str, str],
              store) -> StageOutcome:
-    """Parse, conform, write, then check the stored raw table."""
+    """Parse, conform, write, list the rejected files, then check the stored raw table."""
     table, rejected = parse_raw(lines, spec, aliases)
     store.write(table, RAW_LAYER, spec.name)
+    store.write(rejected, RAW_LAYER, rejected_table(spec))
+    count = store.read(spark, RAW_LAYER, rejected_table(spec)).count()
+    if count:
+        log.warning("%d delivered files rejected; listed in %s.%s", count, RAW_LAYER, rejected_table(spec))
     stored = store.read(spark, RAW_LAYER, spec.name)
     report = check_report(stored, spec.keys, spec.required, spec.stage)
-    return StageOutcome(spec.stage, report, rejected)
+    return StageOutcome(spec.stage, report)
+
+
+def rejected_table(spec: TableSpec) -> str:
+    """Where the files that a raw table leaves out are listed with their missing columns."""
+    return spec.name.replace("raw_", "rejected_", 1)
 
 
 def clean_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -130,19 +142,17 @@ def serving_table(claims: DataFrame, contracts: DataFrame, run_ts: _dt.datetime)
 def publish_serving(spark: SparkSession, tx: DataFrame, store) -> StageOutcome:
     """Check transactions and, only when they pass, replace the table and its sidecar.
 
-    The plan is persisted once so the check and the write read the same rows; on failure
-    nothing is written and the stored table and sidecar stay as they were.
+    The rows are built once, to a checkpoint that the check, the write and the caller read
+    (``rows`` of the outcome).  On failure the stored table and sidecar stay as they were.
     """
     spec = TRANSACTIONS_TABLE
-    tx = tx.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = check_report(tx, spec.keys, spec.required, spec.stage)
-        if report["PASSED"]:
-            store.write(tx, SERVING_LAYER, spec.name)
-            write_sidecar(spark, spec.schema, store.sidecar_location(SERVING_LAYER, spec.name))
-    finally:
-        tx.unpersist()
-    return StageOutcome(spec.stage, report)
+    work_root(spark)
+    tx = tx.checkpoint(eager=True)
+    report = check_report(tx, spec.keys, spec.required, spec.stage)
+    if report["PASSED"]:
+        store.write(tx, SERVING_LAYER, spec.name)
+        write_sidecar(spark, spec.schema, store.sidecar_location(SERVING_LAYER, spec.name))
+    return StageOutcome(spec.stage, report, tx)
 
 
 def serving_stage(spark: SparkSession, store, run_ts: _dt.datetime | None = None) -> StageOutcome:

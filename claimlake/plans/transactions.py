@@ -81,7 +81,7 @@ def map_transactions(
     keep: list[str] = (),
     hot_fraction: float = 0.01,
     copy_index: bool = False,
-    detect_hot: bool | None = None,
+    detect_hot: bool = True,
 ) -> DataFrame:
     """Map typed claims to transactions, left-joined to typed contracts.
 

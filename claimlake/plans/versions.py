@@ -162,10 +162,11 @@ def contract_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history(feeds.contract_feed(spark, source_dir))
 
 
-def contract_asof(claims_latest: DataFrame, versions: DataFrame) -> DataFrame:
+def contract_asof(claims_latest: DataFrame, versions: DataFrame, system_aware: bool = False) -> DataFrame:
     """Each latest claim with the contract version in force when the claim landed.
 
-    Equal typed contract ids match in any system, where the version's validity interval
+    Equal typed contract ids match in any system (with ``system_aware`` only in the very one
+    that the claim names), where the version's validity interval
     ``[VALID_FROM, VALID_TO)`` holds the claim's landing time.  Unmatched claims keep one
     row with NULL contract columns.  The equi part is salted for frequent contracts and
     the interval is checked inside the join.
@@ -173,6 +174,7 @@ def contract_asof(claims_latest: DataFrame, versions: DataFrame) -> DataFrame:
     left = claims_latest.select(
         "CLAIM_ID",
         parse_integer("CONTRAT_ID").alias("CONTRACT_ID"),
+        F.col("CONTRACT_SOURCE_SYSTEM").alias("_named_system"),
         "RECEIVED_AT",
     )
     right = versions.select(
@@ -188,7 +190,9 @@ def contract_asof(claims_latest: DataFrame, versions: DataFrame) -> DataFrame:
             rgt["VALID_TO"].isNull() | (rgt["VALID_TO"] > lft["RECEIVED_AT"])
         )
 
-    joined = skew_join(left, right, ["CONTRACT_ID"], ["_vid"], "left", extra=in_force)
+    of_claim = ["CONTRACT_ID", "_named_system"] if system_aware else ["CONTRACT_ID"]
+    of_version = ["_vid", "CONTRACT_SYSTEM"] if system_aware else ["_vid"]
+    joined = skew_join(left, right, of_claim, of_version, "left", extra=in_force)
     return joined.select("CLAIM_ID", "CONTRACT_ID", "CONTRACT_SYSTEM", "CONTRACT_TYPE", "RECEIVED_AT")
 
 
@@ -197,3 +201,9 @@ def claim_contract_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     claims = latest_claim_versions(spark, source_dir)
     versions = contract_history(spark, source_dir)
     return contract_asof(claims, versions)
+
+
+def claim_contract_asof_system_aware(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest claim versions with the type in force of the contract in the system they name."""
+    claims = latest_claim_versions(spark, source_dir)
+    return contract_asof(claims, contract_history(spark, source_dir), system_aware=True)

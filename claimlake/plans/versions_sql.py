@@ -96,13 +96,15 @@ latest AS (
                                  ORDER BY {_CLAIM_ORDER}) AS rn
     FROM claim_feed) WHERE rn = 1
 ),
-claims AS (SELECT CLAIM_ID, RECEIVED_AT, {_TYPED_ID.format(c="CONTRAT_ID")} AS CID FROM latest),
+claims AS (SELECT CLAIM_ID, RECEIVED_AT, CONTRACT_SOURCE_SYSTEM AS NAMED, {_TYPED_ID.format(c="CONTRAT_ID")} AS CID FROM latest),
 typed_history AS (SELECT *, {_TYPED_ID.format(c="CONTRACT_ID")} AS VID FROM history)
 SELECT c.CLAIM_ID, c.CID AS CONTRACT_ID, v.SOURCE_SYSTEM AS CONTRACT_SYSTEM, v.CONTRACT_TYPE, c.RECEIVED_AT
 FROM claims c LEFT JOIN typed_history v
   ON v.VID = c.CID AND v.VALID_FROM <= c.RECEIVED_AT AND (v.VALID_TO IS NULL OR v.VALID_TO > c.RECEIVED_AT)
 """
 
+CLAIM_CONTRACT_ASOF_SYSTEM_AWARE = CLAIM_CONTRACT_ASOF.replace("ON v.VID = c.CID", "ON v.VID = c.CID AND v.SOURCE_SYSTEM = c.NAMED")
+
 CLEAN_CLAIMS = with_ctes(TYPED_CLAIMS) + """
 SELECT SOURCE_SYSTEM, CLAIM_ID, CONTRACT_SOURCE_SYSTEM, T_CONTRACT_ID AS CONTRACT_ID, CLAIM_TYPE,
        T_DATE_OF_LOSS AS DATE_OF_LOSS, T_AMOUNT AS AMOUNT, T_CREATION_DATE AS CREATION_DATE
@@ -142,6 +144,7 @@ REFERENCE_SQL = {
     "claim_corrections": CLAIM_CORRECTIONS,
     "contract_history": CONTRACT_HISTORY,
     "claim_contract_asof": CLAIM_CONTRACT_ASOF,
+    "claim_contract_asof_system_aware": CLAIM_CONTRACT_ASOF_SYSTEM_AWARE,
     "clean_claims": CLEAN_CLAIMS,
     "clean_contracts": CLEAN_CONTRACTS,
     "quarantine_bad_claims": QUARANTINE_BAD_CLAIMS,

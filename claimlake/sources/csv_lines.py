@@ -89,12 +89,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_beside_header(lines: DataFrame) -> DataFrame:
+    """Every line with the header columns of its file attached."""
+    body = lines.select("FILE_NAME", "LINE_NO", "LINE")
+    return skew_join(body, file_headers(lines), ["FILE_NAME"], ["_file"], "inner")
+
+
 def lines_with_header(lines: DataFrame) -> DataFrame:
     """Every line after its file's header, with the header columns attached."""
-    headers = file_headers(lines)
-    body = lines.select("FILE_NAME", "LINE_NO", "LINE")
-    joined = skew_join(body, headers, ["FILE_NAME"], ["_file"], "inner")
-    return joined.where(F.col("LINE_NO") > F.col("_header_no"))
+    return lines_beside_header(lines).where(F.col("LINE_NO") > F.col("_header_no"))
 
 
 def bind_by_header(
@@ -103,9 +106,11 @@ def bind_by_header(
     """Parse data lines and bind their fields to ``columns`` by header name.
 
     Returns ``FILE_NAME``, ``LINE_NO``, the ``columns`` as text (NULL where the header
-    lacks the column) and ``_missing``: the columns the file's header lacks.
+    lacks the column) and ``_missing``: the columns the file's header lacks.  The header
+    drops out like its later repeats, by its text, so ``LINE_NO`` only has to say which line
+    of a file is the first.
     """
-    body = lines_with_header(lines)
+    body = lines_beside_header(lines)
     text = clean_line("LINE")
     data = body.select(
         "FILE_NAME",

@@ -106,7 +106,26 @@ class CatalogStore:
         return spark.table(self.name(spark, layer, table))
 
     def write(self, df: DataFrame, layer: str, table: str) -> None:
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(df.sparkSession, layer, table))
+        """Replace the table, or create it.
+
+        In Spark's own catalog the rows first go to a folder of their own beside the table,
+        which is then pointed there, so a stopped write leaves the old rows readable.  Other
+        catalogs replace tables in one step themselves.  Earlier folders stay until whoever
+        runs the store removes them.
+        """
+        spark = df.sparkSession
+        name = self.name(spark, layer, table)
+        if self._catalog(spark) != "spark_catalog":
+            df.writeTo(name).createOrReplace()
+            return
+        described = spark.sql(f"DESCRIBE NAMESPACE `{self._catalog(spark)}`.`{layer}`")
+        folder = next_folder(spark, f"{described.where("info_name = 'Location'").first()[1].rstrip('/')}/_{table}")
+        df.write.parquet(folder)
+        if not self.exists(spark, layer, table):
+            spark.catalog.createTable(name.replace("`", ""), source="parquet", schema=df.schema)
+        elif spark.table(name).dtypes != df.dtypes:
+            raise ValueError(f"{name} has other columns than the rows to write")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
 
     def exists(self, spark: SparkSession, layer: str, table: str) -> bool:
         return spark.catalog.tableExists(self.name(spark, layer, table).replace("`", ""))

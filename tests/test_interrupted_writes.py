@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlake.plans import incremental
 from claimlake.sources import feeds
+from claimlake.sources.buckets import BucketTable
 from claimlake.sources.store import PathStore
 from claimlake.plans.incremental import TRANSACTION_COLUMNS
 
@@ -46,16 +47,16 @@ def test_stopped_refresh_restarts_with_the_same_result(spark, data_root, tmp_fol
     files = sorted(r[0] for r in claims.select("FEED_FILE").distinct().collect())
     first = claims.where(F.col("FEED_FILE") <= files[len(files) // 2])
     incremental.incremental_run(spark, first, contracts, store, log)
-    before = store.read(spark, incremental.SERVING_LAYER, incremental.INCREMENTAL_TABLE).count()
+    before = incremental.maintained_transactions(spark, store).count()
 
-    write = PathStore.write
+    replace = BucketTable.replace
 
-    def stop_half_way(self, df, layer, table):
-        write(self, df.repartition(2).where(F.when(F.spark_partition_id() == 1, F.raise_error(F.lit("stopped"))).isNull()), layer, table)
+    def stop_half_way(self, df, buckets=None):
+        replace(self, df.repartition(2).where(F.when(F.spark_partition_id() == 1, F.raise_error(F.lit("stopped"))).isNull()), buckets)
 
-    monkeypatch.setattr(PathStore, "write", stop_half_way)
+    monkeypatch.setattr(BucketTable, "replace", stop_half_way)
     with pytest.raises(Exception):
         incremental.incremental_run(spark, claims, contracts, store, log)
     monkeypatch.undo()
-    assert store.read(spark, incremental.SERVING_LAYER, incremental.INCREMENTAL_TABLE).count() == before
+    assert incremental.maintained_transactions(spark, store).count() == before
     assert rows(incremental.incremental_refresh(spark, source, store=store)) == whole

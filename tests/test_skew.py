@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from claimlake.operators.joins import skew_join
+from claimlake.plans.transactions import map_transactions
 
 
 def _largest_share(df) -> float:
@@ -54,3 +55,25 @@ def test_null_keys_are_spread_in_left_joins(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_transactions_spread_a_hot_contract_by_default(spark):
+    """A contract that a tenth of all claims name doesn't stay in one partition."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        n = 40_000
+        number = F.when(F.col("id") % 10 == 0, F.lit(99000001)).otherwise(F.col("id"))
+        claims = spark.range(n).select(
+            F.lit("s").alias("SOURCE_SYSTEM"), F.concat(F.lit("CL_"), "id").alias("CLAIM_ID"), F.lit("c").alias("CONTRACT_SOURCE_SYSTEM"),
+            number.alias("CONTRACT_ID"), F.lit("1").alias("CLAIM_TYPE"), F.current_date().alias("DATE_OF_LOSS"),
+            F.lit(1).cast("decimal(16,5)").alias("AMOUNT"), F.current_timestamp().alias("CREATION_DATE"),
+        )
+        contracts = spark.createDataFrame([("c", 99000001)], "SOURCE_SYSTEM string, CONTRACT_ID long")
+        hot = map_transactions(claims, contracts).where("CONTRACT_SOURCE_SYSTEM_ID is not null")
+        sizes = Counter(r[0] for r in hot.select(F.spark_partition_id()).collect())
+        assert sum(sizes.values()) == n // 10
+        assert max(sizes.values()) < n // 10 / 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
