@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.llm.bitsets import bit_set, split_by_set
 from claimlake.llm.components import components
 from claimlake.llm.tables import groups, stored
 from claimlake.llm.words import Words, mix, window_hashes, words_of
@@ -285,8 +286,11 @@ def link_similar(
         "search-cells",
     )
     # Texts take less room than their sets, so those are made again where they are searched.
+    # Texts that aren't searched stay where they are.
+    number = F.xxhash64("doc_id")
+    searched = split_by_set(documents, number, bit_set(cells.select(number))).where("_held").drop("_held")
     links = (
-        cells.join(documents, "doc_id")
+        cells.join(searched, "doc_id")
         .repartition("leader", "row", "column")
         .sortWithinPartitions("leader", "row", "column", "doc_id")
         .mapInArrow(_search(shingle, percent), "a long, b long")
