@@ -31,9 +31,11 @@ from hashlib import blake2b
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.llm.bitsets import as_array, bit_set, held, split_by_set
 from claimlake.llm.tables import groups, stored
 from claimlake.llm.words import Words, mix, window_hashes, words_of
 
@@ -57,13 +59,17 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts[whole], (starts + best)[whole], grams
 
 
-def _anchor_rows(window: int):
+def _anchor_rows(window: int, wanted: Broadcast | None = None):
+    """Each document's anchors; with ``wanted``, only those that this set may hold."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for words in words_of(batch.column(1)):
                 _, anchors, grams = _anchors(words, window)
                 anchors = np.unique(anchors)
+                if wanted is not None:
+                    anchors = anchors[held(wanted.value, grams[anchors])]
                 document = np.searchsorted(words.offsets, anchors, side="right") - 1
                 at = (anchors - words.offsets[document]).astype(np.int32)
                 columns = [grams[anchors].view(np.int64), ids[words.first + document], at]
@@ -279,7 +285,8 @@ def remove_repeated_passages(
     """
     documents = documents.select("doc_id", "text")
     known = documents.where(F.col("doc_id").isNotNull())
-    anchors = known.mapInArrow(_anchor_rows(window), "anchor long, doc_id long, at int")
+    anchor_columns = "anchor long, doc_id long, at int"
+    anchors = known.mapInArrow(_anchor_rows(window), anchor_columns)
     recurring = stored(
         anchors.groupBy("anchor")
         .agg(F.min("doc_id").alias("leader"), F.min_by("at", "doc_id").alias("_at"), F.max("doc_id").alias("_last"))
@@ -287,8 +294,11 @@ def remove_repeated_passages(
         .select("anchor", "leader", F.floor(F.col("_at") / PART_WORDS).cast("int").alias("part")),
         "recurring-anchors",
     )
+    # Most anchors occur once; they are told by their bits and not moved again.
+    wanted = documents.sparkSession.sparkContext.broadcast(as_array(bit_set(recurring.select("anchor"))))
     found = stored(
-        anchors.join(recurring, "anchor")
+        known.mapInArrow(_anchor_rows(window, wanted), anchor_columns)
+        .join(recurring, "anchor")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("at", "leader", "part")).alias("_found"))
         .select("doc_id", *[F.col(f"_found.{c}").alias(c) for c in ("at", "leader", "part")]),
@@ -329,8 +339,13 @@ def remove_repeated_passages(
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
+    removed = stored(removed, "removed-words")
+    number = F.xxhash64("doc_id")
+    split = split_by_set(documents, number, bit_set(removed.select(number)))
+    whole = split.where("not _held").select("doc_id", "text", F.lit(None).cast("array<array<int>>").alias("spans"))
     return (
-        documents.join(stored(removed, "removed-words"), "doc_id", "left")
+        split.where("_held").join(removed, "doc_id", "left")
         .select("doc_id", "text", "spans")
+        .unionByName(whole)
         .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
     )
