@@ -25,7 +25,7 @@ dealt out one by one are equal when 128 bits of their hashes are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 
 import ahocorasick
@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlake.llm.bitsets import as_array, bit_set, held, split_by_set
 from claimlake.llm.tables import groups, stored
@@ -267,15 +268,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     text = b"".join([*parts, words.data[at : words.bounds[i + 1]].tobytes()]).decode()
                 kept.append(text)
         columns = [pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_words", "n_removed", "kept_text"])
+        names = ["doc_id", "n_words", "n_removed", "kept_text", "carried"]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns, batch.column(3)], names)
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = WINDOW, shard_words: int = SHARD_WORDS
+    documents: DataFrame, window: int = WINDOW, shard_words: int = SHARD_WORDS, carry: Sequence[str] = ()
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every row of ``documents``.
 
-    ``documents`` needs a long ``doc_id`` and a string ``text``; other columns are ignored.
+    ``documents`` needs a long ``doc_id`` and a string ``text``; other columns are ignored,
+    but for those in ``carry``, which come back as the fields of ``carried``.
     Kept text is as it was, with the removed words and the white space after each cut out.
 
     NULL and empty texts have no words and stay as they are.  Rows that repeat a
@@ -283,8 +286,9 @@ def remove_repeated_passages(
     share.  Rows without a ``doc_id`` are kept whole and remove nothing.  An empty table
     gives an empty result.
     """
-    documents = documents.select("doc_id", "text")
-    known = documents.where(F.col("doc_id").isNotNull())
+    carried = F.struct(*carry) if carry else F.lit(None).cast("int")
+    documents = documents.select("doc_id", "text", carried.alias("carried"))
+    known = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     anchor_columns = "anchor long, doc_id long, at int"
     anchors = known.mapInArrow(_anchor_rows(window), anchor_columns)
     recurring = stored(
@@ -342,10 +346,10 @@ def remove_repeated_passages(
     removed = stored(removed, "removed-words")
     number = F.xxhash64("doc_id")
     split = split_by_set(documents, number, bit_set(removed.select(number)))
-    whole = split.where("not _held").select("doc_id", "text", F.lit(None).cast("array<array<int>>").alias("spans"))
-    return (
-        split.where("_held").join(removed, "doc_id", "left")
-        .select("doc_id", "text", "spans")
-        .unionByName(whole)
-        .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    whole = split.where("not _held").withColumn("spans", F.lit(None).cast("array<array<int>>"))
+    columns = ["doc_id", "text", "spans", "carried"]
+    added = T.StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string")
+    cut = split.where("_held").join(removed, "doc_id", "left").select(*columns).unionByName(whole.select(*columns)).mapInArrow(
+        _cut, T.StructType([*added.fields, documents.schema["carried"]])
     )
+    return cut if carry else cut.drop("carried")
