@@ -79,7 +79,7 @@ def test_no_task_gets_all_surroundings_of_a_common_phrase(spark, monkeypatch):
     kept = {}
 
     def stored(df, purpose):
-        kept[purpose] = df.localCheckpoint()
+        kept[purpose] = df.checkpoint()
         return kept[purpose]
 
     monkeypatch.setattr(passages, "stored", stored)
