@@ -14,7 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,8 +27,8 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements nested deeper stand beside each other, as browsers have it.
-DEEPEST = 512
+#: Levels of nesting that tell blocks apart; deeper elements count as parts of the last one.
+DEEPEST = 128
 #: Elements whose content is no text of the page, and those that hold no part of an article.
 _HIDDEN = frozenset("head script style noscript template iframe object svg math audio video canvas title".split())
 _BESIDE = frozenset("nav aside footer form button select textarea dialog menu".split())
@@ -41,9 +41,17 @@ BESIDE_WORDS = frozenset(
 )
 #: Those of elements that hold texts of their own, also long ones and articles.
 _OTHERS_WORDS = frozenset("comment comments disqus recommended related replies".split())
+#: Other words of names like "share-buttons", which say no more than that it is a part.
+_PART_WORDS = frozenset(
+    "area bar block bottom box button buttons container content footer form group header inner item items left "
+    "link links list main menu panel post posts right section slot stories title top unit wrap wrapper".split()
+)
+#: Comments and tags as browsers read them: quotes count only at the start of a value, and a tag
+#: that doesn't end takes the rest of the page.  Nothing is read twice, whatever is left open.
 _PARTS = re.compile(
-    r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>?"
-    r"|<(?P<close>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?"
+    r"|<(?P<close>/)?(?P<tag>[a-zA-Z][^\s/>]*+)"
+    r"(?P<attributes>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+)|[^>=]++)*+)(?:>|\Z)",
     re.S,
 )
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -62,15 +70,21 @@ _HEADING = re.compile(r"/h[1-6]\b[^/]*$")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
 
 
-def _beside_words(tag: str, attributes: str) -> set[str]:
-    """The words in an element's names that say that it is no part of the article."""
+def _beside_words(tag: str, attributes: str, inside: bool) -> set[str]:
+    """The words in an element's names that say that it is no part of the article.
+
+    ``inside`` an article, only names made up of such words count: a paragraph may be named for
+    what it tells of, as in "search-engine-history".
+    """
     said: set[str] = set()
     if tag in ("html", "body", "main"):
         return said
     for found in _NAMES.findall(attributes):
         for name in "".join(found).lower().split():
             words = re.split(r"[-_:]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name))
-            if words[0] not in ("has", "with", "no", "without"):
+            if words[0] in ("has", "with", "no", "without"):
+                continue
+            if not inside or all(w in BESIDE_WORDS or w in _PART_WORDS or not w or w.isdigit() for w in words):
                 said |= BESIDE_WORDS.intersection(words)
     return said
 
@@ -100,13 +114,13 @@ def _left_out(named: dict[int, _Named]) -> set[int]:
             around.size += named[number].size
             around.holds |= named[number].holds
     out: set[int] = set()
+    above = {0: (0, False)}  # characters and marks in the elements around each
     for number in sorted(named)[1:]:
         element = named[number]
-        outside, marked, at = 0, False, number
-        while at:
-            at = named[at].around
-            outside += named[at].own
-            marked |= bool(named[at].marks)
+        outside, marked = above[element.around]
+        outside += named[element.around].own
+        marked |= bool(named[element.around].marks)
+        above[number] = outside, marked
         most = 2 * element.size > named[0].size
         if element.words & _OTHERS_WORDS:
             wraps = most and ("h1" in element.holds or not outside)
@@ -123,6 +137,7 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
     each, and its text; parts set apart from articles are left out."""
     # Tag, number, whether its tag sets it apart, and the nearest element that is named so.
     stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
+    places = defaultdict(list)  # where in the stack the elements with each tag are
     named = {0: _Named(0, set())}
     found: list = []
     pieces: list[tuple[int, str]] = []
@@ -130,8 +145,8 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
 
     def end_block() -> None:
         if any(text and not text.isspace() for _, text in pieces):
-            around = [e for e in stack if e[0] in BLOCKS]
-            found.append((tuple(e[1] for e in around), "/".join(e[0] for e in stack), pieces.copy()))
+            above = stack[:DEEPEST]
+            found.append((tuple(e[1] for e in above if e[0] in BLOCKS), "/".join(e[0] for e in above), pieces.copy()))
         pieces.clear()
 
     def read(text: str) -> None:
@@ -141,8 +156,13 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
     def close(depth: int) -> None:
         if any(e[0] in BLOCKS for e in stack[depth:]):
             end_block()
+        for e in stack[depth:]:
+            places[e[0]].pop()
         del stack[depth:]
 
+    def nearest(tags: Iterable[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=0)
+
     at = 0
     while True:
         part = _PARTS.search(page, at)
@@ -155,38 +175,33 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
             continue
         tag = part["tag"].lower()
         if part["close"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
-            if depth:
+            if depth := nearest([tag]):
                 close(depth)
             continue
         if tag in BLOCKS:
-            paragraph = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == "p"), None)
-            if paragraph:
+            if paragraph := nearest(["p"]):
                 close(paragraph)
             end_block()
         if tag in _ENDS:
             ended, within = _ENDS[tag]
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in within:
-                    break
-                if stack[i][0] in ended:
-                    close(i)
+            while (depth := nearest(ended)) > nearest(within):
+                close(depth)
         if tag in _EMPTY:
             pieces.append((0, " "))
             continue
-        if len(stack) > DEEPEST:
-            close(len(stack) - 1)
         number += 1
         apart = stack[-1][2] or tag in _HIDDEN or tag in _BESIDE
-        apart = apart or (tag == "header" and not {e[0] for e in stack} & {"article", "main"})
+        inside = bool(nearest(("article", "main")))
+        apart = apart or (tag == "header" and not inside)
         name = stack[-1][3]
         if not apart:
-            words = _beside_words(tag, part["attributes"])
+            words = _beside_words(tag, part["attributes"], inside)
             if tag in ("article", "main", "h1"):
                 named[name].marks.add(tag)
             if words:
                 named[number] = _Named(name, words)
                 name = number
+        places[tag].append(len(stack))
         stack.append((tag, number, apart, name))
         if tag in _RAW:
             end = re.compile(rf"</{tag}\b", re.I).search(page, at)

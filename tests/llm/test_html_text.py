@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from claimlake.llm.html_text import extract_text, main_text
@@ -77,6 +79,28 @@ def test_plain_text_and_long_pages():
     assert main_text(many).startswith("deep\nx\nx")
 
 
+def test_reads_tags_with_odd_quotes():
+    page = f"""<!--><article><h1>Title</h1><p title="5" screen">{LONG}</p><p title='don't'>b</p></ p><a href=x?y="z>c</a></article>"""
+    assert main_text(page).split("\n") == ["Title", LONG, "b", "c"]
+
+
+def test_keeps_paragraphs_of_an_article_named_for_their_subject():
+    body = f"<p class='search-engine-history'>{LONG}</p><div class='share-buttons'>Share</div><p id='menu_prices'>b</p>"
+    assert main_text(f"<article><h1>Title</h1>{body}</article>").split("\n") == ["Title", LONG, "b"]
+
+
+def test_leaves_menus_out_at_any_depth():
+    page = f"<article><p>{LONG}</p>{'<div>' * 1000}<nav>Menu<p>Link</p></nav><p>deep</p></article>"
+    assert main_text(page).split("\n") == [LONG, "deep"]
+
+
+@pytest.mark.parametrize("part", ['<a "', "<a b='", '<a b="c', "<a =", "<!--", "</", "<div>", "<div class=ad>", "<li><b>", "<p>"])
+def test_takes_time_in_proportion_to_broken_pages(part):
+    start = time.process_time()
+    main_text(part * 100_000)
+    assert time.process_time() - start < 20  # a second or two; hours if every tag were read to the end
+
+
 def test_as_a_table(spark):
     rows = [(1, "u", f"<p>{LONG}</p>", "old"), (1, "u", f"<p>{LONG}</p>", "old"), (None, None, None, None)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
