@@ -8,6 +8,9 @@ sufficient alignment can't lie elsewhere.
 
 Licenses differ in few words, such as a version or "NC".  These must stand in the place as
 they do in the license, and of licenses found at one place the one with most words counts.
+
+A name such as "MIT" makes a notice only where a work is put under it: after "licensed under" or
+the like, with nothing but names and linking words between, or with "license" after it.
 """
 
 from __future__ import annotations
@@ -17,12 +20,13 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimlake.llm.license_texts import LICENSES, NAMES, TELLING
+from claimlake.llm.license_texts import GRANTS, LICENSE_WORDS, LICENSES, LINKS, NAMES, TELLING
 from claimlake.llm.words import hash_spans, words_of
 
 #: Share of a license's words that must align, in order, within ``SPREAD`` times its length.
@@ -31,6 +35,8 @@ SPREAD = 1.25
 
 #: Words that may stand between "under" and a license's name, as in "under the terms of the".
 ROOM = 12
+#: Words before "under" among which one says that a work is put under something.
+LEAD = 4
 
 _PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
@@ -97,6 +103,7 @@ class _Template:
     needed: int
     span: int
     is_name: bool
+    after_under: bool  # a name that must be what a work is put under
     has: np.ndarray  # for each word of the vocabulary, whether it is in the license; False for others
 
 
@@ -111,12 +118,13 @@ def _templates(licenses: Mapping[str, str] | None, coverage: float) -> tuple[np.
         words = _hashes_of(text)
         telling = [_hashes_of(t) for t in TELLING.get(name, ())] if not licenses else []
         is_name = not licenses and name.endswith(" notice")
-        found.append((name, words, telling, int(np.ceil(coverage * len(words))), max(1, int(len(words) * SPREAD)), is_name))
+        found.append((name, words, telling, int(np.ceil(coverage * len(words))), max(1, int(len(words) * SPREAD)), is_name, False))
     for name, spellings in NAMES.items() if not licenses else ():
         for spelling in spellings:
             telling = _hashes_of(spelling)
-            for words in (_hashes_of("under") + telling, _hashes_of("SPDX-License-Identifier:") + telling):
-                found.append((f"{name} notice", words, [telling], len(words), len(words) + ROOM, True))
+            for before in ("under", "SPDX-License-Identifier:"):
+                words = _hashes_of(before) + telling
+                found.append((f"{name} notice", words, [telling], len(words), len(words) + ROOM, True, before == "under"))
     vocabulary = np.unique(np.array([w for f in found for w in f[1]], np.uint64))
     return vocabulary, [_Template(*f, np.r_[np.isin(vocabulary, np.array(f[1], np.uint64)), False]) for f in found]
 
@@ -126,6 +134,19 @@ def _in_a_row(text: list[int], phrase: list[int]) -> int | None:
     return next((i for i in range(len(text) - len(phrase), -1, -1) if text[i : i + len(phrase)] == phrase), None)
 
 
+@cache
+def _notice_words() -> tuple[frozenset[int], frozenset[int], frozenset[int]]:
+    names = [spelling for spellings in NAMES.values() for spelling in spellings]
+    return tuple(frozenset(_hashes_of(" ".join(words))) for words in (GRANTS + LICENSE_WORDS, LICENSE_WORDS, LINKS + LICENSE_WORDS + names))
+
+
+def _puts_under(text: np.ndarray, under: int, name: int, end: int) -> bool:
+    """Whether "under" at one place puts a work under the name that stands from another to its end."""
+    grants, license_words, links = _notice_words()
+    called = not license_words.isdisjoint(text[end - 1 : end + 1].tolist())
+    return called or (not grants.isdisjoint(text[max(0, under - LEAD) : under].tolist()) and links.issuperset(text[under + 1 : name].tolist()))
+
+
 def _find(text: np.ndarray, license: _Template, known: np.ndarray) -> Iterator[tuple[int, float, int, int, int, int]]:
     """Words aligned, coverage, first word and length of each place with the license, and
     from which word to which it takes the place of others."""
@@ -150,6 +171,8 @@ def _find(text: np.ndarray, license: _Template, known: np.ndarray) -> Iterator[t
         told = [_in_a_row(place, t) for t in license.telling]
         if None in told:
             continue
+        if license.after_under and not _puts_under(text, begin, begin + told[0], begin + told[0] + len(license.telling[0])):
+            continue
         own = (begin + told[0], begin + told[0] + len(license.telling[0])) if license.is_name and told else (begin, end)
         yield len(pairs), len(pairs) / len(license.words), begin, end - begin, *own
         at = end

@@ -11,6 +11,12 @@ def _gnu(kind: str, version: str, work: str = "program") -> str:
         FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more details."""
 
 
+def _gnu_opening(kind: str, version: str, date: str, preamble: str) -> str:
+    return f"""GNU {kind} PUBLIC LICENSE Version {version}, {date} Copyright (C) {date[-4:]} Free Software
+        Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document,
+        but changing it is not allowed. {preamble}"""
+
+
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met: 1. Redistributions of source code must retain the above
     copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form
@@ -68,6 +74,19 @@ LICENSES: dict[str, str] = {
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to
         copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
         as a compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+    # Licenses whose notices differ from their texts, by how the texts begin.
+    "Apache-2.0 text": """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND
+        CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions. "License" shall mean the terms and
+        conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.""",
+    "GPL-2.0 text": _gnu_opening("GENERAL", "2", "June 1991", "Preamble The licenses for most software are designed to take away your freedom to share and change it."),
+    "GPL-3.0 text": _gnu_opening("GENERAL", "3", "29 June 2007", "Preamble The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    "AGPL-3.0 text": _gnu_opening("AFFERO GENERAL", "3", "19 November 2007", "Preamble The GNU Affero General Public License is a free, copyleft license for software and other kinds of works."),
+    "LGPL-3.0 text": _gnu_opening("LESSER GENERAL", "3", "29 June 2007", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License."),
+    "MPL-2.0 text": """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or
+        legal entity that creates, contributes to the creation of, or owns Covered Software.""",
+    "EPL-2.0 text": """Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS
+        ECLIPSE PUBLIC LICENSE ("AGREEMENT"). ANY USE, REPRODUCTION OR DISTRIBUTION OF THE PROGRAM CONSTITUTES
+        RECIPIENT'S ACCEPTANCE OF THIS AGREEMENT.""",
 }
 
 #: Words in a row that tell a license from those that otherwise read much alike.
@@ -88,8 +107,22 @@ TELLING: dict[str, tuple[str, ...]] = {
     "BSD-4-Clause": ("advertising materials mentioning", "endorse or promote products"),
     "MPL-2.0": ("Mozilla Public License, v. 2.0",),
     "MPL-1.1": ("Mozilla Public License Version 1.1",),
+    "Apache-2.0 text": ("Apache License Version 2.0",),
+    "GPL-2.0 text": ("GNU General Public License Version 2",),
+    "GPL-3.0 text": ("GNU General Public License Version 3",),
+    "AGPL-3.0 text": ("GNU Affero General Public License Version 3",),
+    "LGPL-3.0 text": ("GNU Lesser General Public License Version 3",),
+    "MPL-2.0 text": ("Mozilla Public License Version 2.0",),
+    "EPL-2.0 text": ("Eclipse Public License - v 2.0",),
 }
 
+#: Words before "under" that say that a work is put under something.
+GRANTS = "available covered distributed issued licenced licensed offered provided published redistributed released relicensed shared".split()
+#: What licenses are called after their names.
+LICENSE_WORDS = "license licence licenses licences".split()
+#: Words that stand between "under" and a name, beside those of other names.
+LINKS = "a an and any both conditions either following in its of or same terms the their this version versions".split()
+
 
 def _gnu_names(kind: str, short: str, version: str) -> tuple[str, ...]:
     full = version if "." in version else f"{version}.0"
@@ -174,6 +207,8 @@ NAMES: dict[str, tuple[str, ...]] = {
         "MPL 2.0",
         "MPL-2.0",
     ),
+    "EPL-1.0": ("Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, version 1.0", "EPL 1.0", "EPL-1.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0", "EPL 2.0", "EPL-2.0"),
     "CC0-1.0": ("CC0", "CC0 1.0", "CC0-1.0", "Creative Commons Zero", "Creative Commons CC0", "Creative Commons CC0 1.0"),
     "Unlicense": ("Unlicense",),
     **_creative_commons(),

@@ -114,6 +114,12 @@ def test_tells_licenses_and_versions_apart(spark):
         "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0 notice"],
         "Licensed under the Example License, Version 2.0.": [],
         "She studied at MIT and holds a license to fly.": [],
+        "He studied under the best teachers at MIT for years": [],
+        "A paper published under the name of Smith tells of work at MIT": [],
+        "She worked under Smith. Released under MIT.": ["MIT notice"],
+        "You may use it under the very short ISC license": ["ISC notice"],
+        "Available under the terms of the Eclipse Public License v2.0": ["EPL-2.0 notice"],
+        "Distributed under either the Apache License 2.0 or MIT": ["Apache-2.0 notice", "MIT notice"],
     }
     texts = list(expected)
     found = {t: [] for t in texts}
