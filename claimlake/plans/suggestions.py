@@ -42,27 +42,26 @@ def suggest_contracts(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     ``CLAIMS`` counts the claims that name the orphaned number, ``COVERED_CLAIMS`` those whose
     date of loss lies in an insured period of the candidate, bounds included.  Claims are
     counted by number and day before any join, so a number that very many claims name is small.
+    Every number has one row with its days or periods, which the join on texts carries along.
+    The sizes of the joined sides are taken from the landed files, which say little about the
+    many texts of each number, so Spark is told to sort them instead of collecting one side.
     """
-    periods = contracts.where("CONTRACT_ID is not null").select(
-        F.col("CONTRACT_ID").alias("CANDIDATE_ID"), "INSURED_PERIOD_FROM", "INSURED_PERIOD_TO"
-    ).distinct()
-    numbers = periods.select("CANDIDATE_ID").distinct()
+    held = contracts.where("CONTRACT_ID is not null").groupBy(F.col("CONTRACT_ID").alias("CANDIDATE_ID")).agg(
+        F.collect_set(F.struct("INSURED_PERIOD_FROM", "INSURED_PERIOD_TO")).alias("_periods")
+    )
     by_day = claims.where("CONTRACT_ID is not null").groupBy(F.col("CONTRACT_ID").alias("ORPHAN_ID"), "DATE_OF_LOSS").agg(F.count(F.lit(1)).alias("_n"))
-    orphaned = by_day.join(numbers, F.col("ORPHAN_ID") == F.col("CANDIDATE_ID"), "left_anti")
+    named = by_day.groupBy("ORPHAN_ID").agg(F.sum("_n").alias("CLAIMS"), F.collect_list(F.struct("DATE_OF_LOSS", "_n")).alias("_days"))
+    orphaned = named.join(held.hint("merge"), F.col("ORPHAN_ID") == F.col("CANDIDATE_ID"), "left").where("_periods is null").select(*named.columns)
 
-    named, held = F.col("ORPHAN_ID").cast("string"), F.col("CANDIDATE_ID").cast("string")
-    wanted = orphaned.groupBy("ORPHAN_ID").agg(F.sum("_n").alias("CLAIMS"))
-    wanted = wanted.select("*", F.explode(F.array_distinct(F.concat(_blanked(named), _swapped(named)))).alias("_text"))
-    listed = numbers.select("*", F.explode(F.concat(_blanked(held), F.array(held))).alias("_text"))
-    pairs = wanted.join(listed, "_text").drop("_text")
+    wrong, right = F.col("ORPHAN_ID").cast("string"), F.col("CANDIDATE_ID").cast("string")
+    wanted = orphaned.select("*", F.explode(F.array_distinct(F.concat(_blanked(wrong), _swapped(wrong)))).alias("_text"))
+    listed = held.select("*", F.explode(F.concat(_blanked(right), F.array(right))).alias("_text"))
 
-    in_period = F.col("DATE_OF_LOSS").between(F.col("INSURED_PERIOD_FROM"), F.col("INSURED_PERIOD_TO"))
-    days = pairs.join(orphaned, "ORPHAN_ID").join(periods, "CANDIDATE_ID").groupBy("ORPHAN_ID", "CANDIDATE_ID", "CLAIMS", "DATE_OF_LOSS", "_n").agg(
-        F.max(F.coalesce(in_period, F.lit(False))).alias("_covered")
-    )
-    return days.groupBy("ORPHAN_ID", "CANDIDATE_ID", "CLAIMS").agg(
-        F.sum(F.when(F.col("_covered"), F.col("_n")).otherwise(0)).alias("COVERED_CLAIMS")
-    )
+    def covered(day: Column) -> Column:
+        return F.exists("_periods", lambda p: day["DATE_OF_LOSS"].between(p["INSURED_PERIOD_FROM"], p["INSURED_PERIOD_TO"]))
+
+    covered_claims = F.aggregate(F.filter("_days", covered), F.lit(0).cast("long"), lambda n, day: n + day["_n"])
+    return wanted.join(listed.hint("merge"), "_text").select("ORPHAN_ID", "CANDIDATE_ID", "CLAIMS", covered_claims.alias("COVERED_CLAIMS"))
 
 
 def orphan_contract_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
