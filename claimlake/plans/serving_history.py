@@ -3,7 +3,8 @@
 What a claim's transactions hold changes when another version of the claim lands, and their
 contracts change when a contract first lands.  Each claim's landings are reduced to the spans in
 which its values stood; one join with the contracts' first landings then cuts these spans, so
-no state of the whole table is ever built to find what changed.
+no state of the whole table is ever built to find what changed.  Landings are moved once to find
+the spans and once for the join.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from claimlake.functions import mapping
 from claimlake.functions.md4 import md4_hex
 from claimlake.functions.typing import parse_integer
-from claimlake.operators.joins import skew_join
+from claimlake.operators.joins import frequent_keys, skew_join
 from claimlake.plans.transactions import TRANSACTION_COLUMNS, typed_claims
 from claimlake.plans.versions import CLAIM_KEY, CONTRACT_KEY, latest_versions
 from claimlake.sources import feeds
@@ -27,6 +28,9 @@ from claimlake.specs import SERVING_LAYER
 HISTORY_TABLE = "TRANSACTIONS_HISTORY"
 #: The columns of a transaction but for its load time.
 VALUES = [c for c in TRANSACTION_COLUMNS if c != "SYSTEM_TIMESTAMP"]
+KEYS = [f"_K_{c}" for c in CLAIM_KEY]
+#: Claims with more landings than this are dealt out over the hours in which they landed.
+MANY_LANDINGS = 100_000
 
 
 def _with_neighbour(rows: DataFrame, keys: list[str], at: str, value: str, name: str, later: bool = False) -> DataFrame:
@@ -48,24 +52,45 @@ def _with_neighbour(rows: DataFrame, keys: list[str], at: str, value: str, name:
     return found.select(*[c for c in rows.columns if c != "_hour"], F.when(F.col("_first"), F.col("_beyond")).otherwise(F.col("_beside")).alias(name))
 
 
-def claim_spans(claim_rows: DataFrame) -> DataFrame:
-    """For each raw claim key (``_K_*``) the spans ``[_from, _to)`` in which the values of its
-    transactions (``_values``) stood; versions that change none of them start no span."""
+def _landed_all_the_time(claim_rows: DataFrame) -> list[int]:
+    """Hashes of the claim keys with more than ``MANY_LANDINGS`` rows."""
+    key = F.xxhash64(*CLAIM_KEY)
+    rows = claim_rows.where(key.isin(frequent_keys(claim_rows, CLAIM_KEY))).groupBy(key.alias("_key")).count()
+    return [r[0] for r in rows.where(F.col("count") > MANY_LANDINGS).collect()]
+
+
+def _states(claim_rows: DataFrame) -> DataFrame:
+    """What each claim's transactions held (``_values``) from each of its landings (``_at``) on."""
     at_once = latest_versions(claim_rows.withColumn("_at", F.col("RECEIVED_AT")), [*CLAIM_KEY, "_at"])
-    keys = [f"_K_{c}" for c in CLAIM_KEY]
-    typed = typed_claims(at_once.select("*", *[F.col(c).alias(k) for c, k in zip(CLAIM_KEY, keys)]), keep=[*keys, "_at"])
+    typed = typed_claims(at_once.select("*", *[F.col(c).alias(k) for c, k in zip(CLAIM_KEY, KEYS)]), keep=[*KEYS, "_at"])
     values = F.struct(
         mapping.transaction_type("CLAIM_TYPE").alias("TRANSACTION_TYPE"),
         F.col("AMOUNT").alias("CONFORMED_VALUE"),
         F.col("DATE_OF_LOSS").alias("BUSINESS_DATE"),
         "CREATION_DATE",
     )
-    states = typed.select(*keys, "_at", values.alias("_values"))
+    return typed.select(*KEYS, "_at", values.alias("_values"))
+
+
+def claim_spans(claim_rows: DataFrame) -> DataFrame:
+    """For each raw claim key (``_K_*``) the spans ``[_from, _to)`` in which the values of its
+    transactions (``_values``) stood; versions that change none of them start no span.
+
+    All landings of a claim meet in one place, but for claims that land all the time.
+    """
+    often = _landed_all_the_time(claim_rows)
+    is_often = F.xxhash64(*CLAIM_KEY).isin(often)
+    changed = F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("_values"))
+    in_order = Window.partitionBy(*KEYS).orderBy("_at")
+    states = _states(claim_rows.where(~is_often).repartition(*CLAIM_KEY))
+    starts = states.withColumn("_before", F.lag("_values").over(in_order)).where(changed).drop("_before")
+    spans = starts.withColumn("_to", F.lead("_at").over(in_order)).withColumnRenamed("_at", "_from")
+    if not often:
+        return spans
     work_root(claim_rows.sparkSession)
-    starts = _with_neighbour(states.checkpoint(), keys, "_at", "_values", "_before").where(
-        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("_values"))
-    ).drop("_before").checkpoint()
-    return _with_neighbour(starts, keys, "_at", "_at", "_to", later=True).withColumnRenamed("_at", "_from")
+    states = _states(claim_rows.where(is_often)).checkpoint()
+    starts = _with_neighbour(states, KEYS, "_at", "_values", "_before").where(changed).drop("_before").checkpoint()
+    return spans.unionByName(_with_neighbour(starts, KEYS, "_at", "_at", "_to", later=True).withColumnRenamed("_at", "_from"))
 
 
 def transaction_spans(claim_rows: DataFrame, contract_rows: DataFrame) -> DataFrame:
@@ -81,7 +106,9 @@ def transaction_spans(claim_rows: DataFrame, contract_rows: DataFrame) -> DataFr
         since.groupBy("_id").agg(F.min("_since").alias("_until")).select("_id", F.lit(None).cast("long").alias("_held"), no_time.alias("_since"), "_until")
     )
     claims = claim_spans(claim_rows).withColumn("_named", parse_integer("_K_CONTRAT_ID"))
-    cut = skew_join(claims, contracts, ["_named"], ["_id"], "left").withColumns(
+    # Numbers that many landings name are found in the feed, without building the spans for it.
+    hot = frequent_keys(claim_rows.select(parse_integer("CONTRAT_ID").alias("_named")), ["_named"])
+    cut = skew_join(claims, contracts, ["_named"], ["_id"], "left", hot=hot).withColumns(
         {"VALID_FROM": F.greatest("_from", "_since"), "VALID_TO": F.least("_to", "_until")}
     ).where("VALID_TO is null or VALID_FROM < VALID_TO")
     return cut.select(

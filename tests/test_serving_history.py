@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from claimlake.plans.transactions import map_transactions, typed_claims, typed_c
 from claimlake.plans.versions import CLAIM_KEY, CONTRACT_KEY, latest_versions
 from claimlake.sources import feeds
 from claimlake.sources.store import PathStore
+from test_plans import _plan
 
 CLAIMS = "SOURCE_SYSTEM string, CLAIM_ID string, CONTRACT_SOURCE_SYSTEM string, CONTRAT_ID string, CLAIM_TYPE string, DATE_OF_LOSS string, AMOUNT string, CREATION_DATE string, FEED_FILE string, RECEIVED_AT timestamp"
 CONTRACTS = "SOURCE_SYSTEM string, CONTRACT_ID string, CONTRACT_TYPE string, INSURED_PERIOD_FROM string, INSURED_PERIOD_TO string, CREATION_DATE string, FEED_FILE string, RECEIVED_AT timestamp"
@@ -60,5 +62,21 @@ def test_spans_end_where_something_changes(spark):
     ], key=str)
 
 
+def test_landings_of_a_claim_are_moved_once(spark, data_root):
+    claims = feeds.claim_feed(spark, os.path.join(data_root, "odd"))
+    assert len(re.findall(r"^\(\d+\) Exchange", _plan(serving_history.claim_spans(claims)), re.MULTILINE)) == 1
+
+
+def test_claims_that_land_all_the_time_have_the_same_spans(spark, monkeypatch):
+    # Made-up landings: two claims that land every few minutes, one of them without a number, and a rare one.
+    claims = [("S", name, "K", "7", "1", "01.02.2024", str(i * i % 7 // 3), None, "a", at(1 + i // 40, i % 40))
+              for i in range(120) for name in ("CL_1", None, "CL_2") if name != "CL_2" or i % 50 == 0]
+    df = spark.createDataFrame(claims, CLAIMS)
+    whole = sorted(map(str, serving_history.claim_spans(df).collect()))
+    monkeypatch.setattr(serving_history, "MANY_LANDINGS", 100)
+    assert len(serving_history._landed_all_the_time(df)) == 2
+    assert sorted(map(str, serving_history.claim_spans(df).collect())) == whole
+
+
 def test_empty_feeds_have_no_history(spark):
     assert transaction_spans(spark.createDataFrame([], CLAIMS), spark.createDataFrame([], CONTRACTS)).count() == 0
