@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -78,6 +79,29 @@ def test_clusters_follow_long_chains(spark):
     assert got == {f"CL_{i:02d}": ("CL_00", 12) for i in range(12)}
 
 
+def test_clusters_equal_a_search_of_the_links_and_end_early(spark, caplog):
+    # Made-up claims: many pairs, or random dates and amounts that also link claims of two contracts.
+    def found(rows):
+        df = spark.createDataFrame(rows, "CLAIM_ID string, CONTRAT_ID string, DATE_OF_LOSS string, AMOUNT string")
+        return {r.CLAIM_ID: (r.CLUSTER_ID, r.CLUSTER_SIZE) for r in clusters.duplicate_clusters(df).collect()}
+
+    with caplog.at_level("INFO", clusters.log.name):
+        pairs = found([(f"CL_{i}", str(i // 2), "01.01.2020", None) for i in range(40)])
+    assert len(pairs) == 40 and {size for _, size in pairs.values()} == {2}
+    assert sum("cluster round" in m for m in caplog.messages) == 1
+
+    draw = random.Random(5)
+    rows = [(f"CL_{draw.randrange(150)}", str(draw.randrange(3)), f"{draw.randrange(1, 29):02d}.{draw.randrange(1, 4):02d}.2020", str(draw.randrange(90))) for _ in range(170)]
+    members = {r[0]: {r[0]} for r in rows}
+    for a in rows:
+        for b in rows:
+            if a[1] == b[1] and (a[2] == b[2] or a[3] == b[3]) and members[a[0]] is not members[b[0]]:
+                members[a[0]] |= members[b[0]]
+                for c in members[a[0]]:
+                    members[c] = members[a[0]]
+    assert found(rows) == {c: (min(m), len(m)) for c, m in members.items() if len(m) > 1}
+
+
 def test_lookup_enrich_resolves_each_key_once_and_isolates_failures(spark):
     df = spark.createDataFrame([(k,) for k in ["a", "b", "a", "bad", None, "a"]], "k string")
     calls = spark.sparkContext.accumulator(0)
